@@ -1,0 +1,18 @@
+"""Join helpers: broadcast a dimension only behind a check of its size."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs one small job over the dimension. Beyond the limit the
+    dimension is returned unmarked and Spark plans a shuffled join, so the
+    broadcast never grows with the data.
+    """
+    n = dim.count()
+    return F.broadcast(dim) if n <= max_rows else dim
