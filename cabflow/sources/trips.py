@@ -6,8 +6,6 @@ every field as text; validation and casting happen in
 :mod:`cabflow.operators.cleaning`.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,32 +50,31 @@ def read_trip_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_monthly_trip_csvs(
-    spark: SparkSession, folder: str, first: str, last: str, prefix: str = "trips"
+    spark: SparkSession, folder: str, first: str, last: str, prefix: str = "trips", quote: str = '"'
 ) -> DataFrame:
     """Read the monthly CSV files ``<prefix>_yyyy-MM.csv`` of a month range.
 
-    One brace glob covers the range, so a month that was never delivered is
-    skipped rather than failing the job (the coverage report names it). Lines
-    are split on commas with no quoting, fields are kept untrimmed, surplus
-    fields are ignored and short lines get nulls. Header lines stay rows and
-    are removed by the cleaning step, as in the table layout; blank lines are
-    skipped by the reader.
+    A month may be one file or a folder of part files of that name. One brace
+    glob covers the range, so a month that was never delivered is skipped
+    rather than failing the job (the coverage report names it). Fields are
+    kept untrimmed, surplus fields are ignored and short lines get nulls.
+    Header lines stay rows and are removed by the cleaning step, as in the
+    table layout; empty lines are skipped by the reader. A field with nothing
+    between its commas is null and a quoted empty field (``""``) is empty
+    text. Pass ``quote=None`` to split on every comma, quotes included.
     """
     months = month_range(first, last)
     pattern = f"{folder.rstrip('/')}/{prefix}_{{{','.join(months)}}}.csv"
-    lines = (
+    reader = (
         spark.read.schema(TRIP_CSV_SCHEMA)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
-        .option("quote", "\u0000")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(pattern)
+        .option("quote", quote if quote else "\u0000")
+        .option("nullValue", "\u0001")
     )
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    lines = reader.csv(pattern)
+    name_pattern = prefix + r"_[0-9]{4}-[0-9]{2}\.csv"
+    name = F.regexp_extract(F.col("_metadata.file_path"), f"({name_pattern})(/[^/]*)?$", 1)
     return lines.select(name.alias("source_file"), *TRIP_FIELDS)
-
-
-def months_between_first_last(first: str, last: str) -> int:
-    a, b = date.fromisoformat(first + "-01"), date.fromisoformat(last + "-01")
-    return (b.year - a.year) * 12 + b.month - a.month + 1
