@@ -58,7 +58,8 @@ def fit_series(
     Returns the keys, the chosen order, term names and coefficients, the
     residual variance, AIC, the number of observations, a ``status`` and the
     ``forecast`` array of ``horizon`` values. Rows are hash-partitioned by key
-    over ``partitions`` tasks (default: twice the default parallelism).
+    over ``partitions`` tasks (default: twice the default parallelism); one
+    series is one row, so a hot key cannot make a task larger than one series.
     """
     spark = series.sparkSession
     keys = list(keys)
@@ -74,7 +75,11 @@ def fit_series(
         max_q=max_q,
         horizon=horizon,
     )
-    spread = series.select(*keys, values).repartition(parts, *keys)
+    # Repartitioning on a hash of the keys (not the keys themselves) keeps this
+    # exchange even when the input is already partitioned by key, and an
+    # explicit partition count is never coalesced by adaptive execution, so
+    # the series stay spread over ``parts`` tasks.
+    spread = series.select(*keys, values).repartition(parts, F.xxhash64(*keys))
     return spread.mapInPandas(body, schema)
 
 

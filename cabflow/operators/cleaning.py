@@ -134,8 +134,13 @@ def typed_trips(classified: DataFrame) -> DataFrame:
 
 
 def valid_trips(raw: DataFrame) -> DataFrame:
-    """Typed trips of every valid line of ``raw``, repeats kept."""
-    return typed_trips(classify_trip_lines(raw))
+    """Typed trips of every valid line of ``raw``, repeats kept.
+
+    A valid line has a pickup time, so it is never an all-null line; only the
+    header test is applied before parsing. The scan then reads just the
+    fields the caller uses, instead of every field for the all-null test.
+    """
+    return typed_trips(parse_trip_fields(raw.where(~is_header_line())))
 
 
 def trip_rejects(raw: DataFrame) -> DataFrame:
