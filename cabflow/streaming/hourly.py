@@ -26,8 +26,16 @@ from cabflow.session import run_folder
 
 
 def stream_trip_lines(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = None) -> DataFrame:
-    """Trip-line files (``source_file`` plus 17 text fields) as they land in ``source_dir``."""
-    reader = spark.readStream.schema(RAW_TRIP_SCHEMA).option("pathGlobFilter", file_glob)
+    """Trip-line files (``source_file`` plus 17 text fields) as they land in ``source_dir``.
+
+    Files are found at any depth, so a delivery may be one file or a folder of
+    part files; ``file_glob`` filters file names.
+    """
+    reader = (
+        spark.readStream.schema(RAW_TRIP_SCHEMA)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
