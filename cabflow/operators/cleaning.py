@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.fields import decimal_value, exact_timestamp, integer_value, strip_blanks
 from cabflow.schemas import MONEY, TRIP_FIELDS
-from cabflow.sources.trips import file_month
+from cabflow.sources.trips import SPREAD_PIN, file_month
 
 HEADER_VENDOR = "VendorID"
 
@@ -39,6 +39,18 @@ TYPED_TRIP_COLUMNS = [
 ]
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter that stays above a redistribution of narrow input.
+
+    When ``df`` carries the tag of :func:`cabflow.sources.trips.spread_lines`,
+    the condition also refers to it, which keeps the optimizer from moving
+    the (costly) condition below the redistribution into the scan task.
+    """
+    if SPREAD_PIN in df.columns:
+        condition = condition & (F.col(SPREAD_PIN) >= 0)
+    return df.where(condition)
+
+
 def is_header_line() -> Column:
     """A repeated file header: trimmed ``vendor_id`` equals the header name."""
     return F.coalesce(strip_blanks("vendor_id") == F.lit(HEADER_VENDOR), F.lit(False))
@@ -120,7 +132,7 @@ def is_valid_line() -> Column:
 
 def typed_trips(classified: DataFrame) -> DataFrame:
     """Valid lines as typed trips; no zero filter and no signing."""
-    return classified.where(F.col("reason").isNull()).select(
+    return keep_where(classified, F.col("reason").isNull()).select(
         "source_month",
         F.col("vendor_text").alias("vendor_id"),
         F.col("pickup_value").alias("pickup_ts"),
@@ -148,7 +160,7 @@ def trip_rejects(raw: DataFrame) -> DataFrame:
 
     The reported fields are the delivered, untrimmed text.
     """
-    return classify_trip_lines(raw).where(F.col("reason").isNotNull()).select(
+    return keep_where(classify_trip_lines(raw), F.col("reason").isNotNull()).select(
         "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
     )
 
@@ -172,7 +184,7 @@ def drop_literal_zero_trips(classified: DataFrame) -> DataFrame:
     pass. This reproduces the text comparison of the original monthly job; the
     numeric rule of :func:`drop_zero_trips` is the default.
     """
-    valid = classified.where(F.col("reason").isNull())
+    valid = keep_where(classified, F.col("reason").isNull())
     literal_zero = (
         (F.col("distance_text") == ".00") | (F.col("passenger_text") == "0") | (F.col("total_text") == "0")
     )

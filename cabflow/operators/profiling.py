@@ -20,6 +20,7 @@ from cabflow.operators.cleaning import (
     is_empty_line,
     is_header_line,
     is_valid_line,
+    keep_where,
     parse_trip_fields,
 )
 from cabflow.schemas import RAW_TRIP_SCHEMA, TRIP_FIELDS
@@ -93,7 +94,7 @@ def late_lines(raw: DataFrame) -> DataFrame:
     One row per file and pickup month, with the count and the earliest and
     latest pickup among those lines.
     """
-    trips = classify_trip_lines(raw).where(F.col("reason").isNull())
+    trips = keep_where(classify_trip_lines(raw), F.col("reason").isNull())
     pickup_month = F.substring(F.col("pickup_value").cast("string"), 1, 7)
     late = trips.where(pickup_month != F.coalesce(file_month("source_file"), F.lit("")))
     return late.groupBy("source_file", pickup_month.alias("pickup_month")).agg(

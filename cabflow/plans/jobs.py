@@ -85,7 +85,7 @@ def monthly_rollups(spark: SparkSession, raw: DataFrame, out: str, first: str, l
     """
     lines = within_months(raw, first, last)
     classified = cleaning.classify_trip_lines(lines)
-    rejects = classified.where(F.col("reason").isNotNull()).select(
+    rejects = cleaning.keep_where(classified, F.col("reason").isNotNull()).select(
         "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
     )
     _replace_partitions(rejects, f"{out}/quarantine", "source_file")
@@ -117,7 +117,7 @@ def ingest(spark: SparkSession, raw: DataFrame, out: str, first: str, last: str)
     lines = within_months(raw, first, last)
     classified = cleaning.classify_trip_lines(lines)
     _replace_partitions(cleaning.typed_trips(classified), f"{out}/trips", "source_month")
-    rejects = classified.where(F.col("reason").isNotNull()).select(
+    rejects = cleaning.keep_where(classified, F.col("reason").isNotNull()).select(
         "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
     )
     write_quarantine(rejects, f"{out}/quarantine")
@@ -198,7 +198,7 @@ def upsert_daily(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     the table's daily view, which adds all files up per date.
     """
     classified = cleaning.classify_trip_lines(raw)
-    kept = cleaning.drop_zero_trips(classified.where(F.col("reason").isNull()).select(
+    kept = cleaning.drop_zero_trips(cleaning.keep_where(classified, F.col("reason").isNull()).select(
         "source_file",
         F.col("pickup_value").alias("pickup_ts"),
         F.col("dropoff_value").alias("dropoff_ts"),
