@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.fields import decimal_value, exact_timestamp, integer_value, strip_blanks
 from cabflow.schemas import MONEY, TRIP_FIELDS
-from cabflow.sources.trips import SPREAD_PIN, file_month
+from cabflow.sources.trips import file_month
 
 HEADER_VENDOR = "VendorID"
 
@@ -39,15 +39,22 @@ TYPED_TRIP_COLUMNS = [
 ]
 
 
-def keep_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Filter that stays above a redistribution of narrow input.
+# Column holding the id of the task that parsed a line (see parse_trip_fields).
+PARSE_TASK = "_parse_task"
+
 
-    When ``df`` carries the tag of :func:`cabflow.sources.trips.spread_lines`,
-    the condition also refers to it, which keeps the optimizer from moving
-    the (costly) condition below the redistribution into the scan task.
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter parsed lines on their parsed values, evaluating each parse once.
+
+    The condition also refers to the parse step's task-id column, so the
+    optimizer keeps the filter above the parse step instead of copying the
+    parsing expressions into it: every field is parsed once per line, and
+    after a redistribution of narrow input (see
+    :func:`cabflow.sources.trips.spread_lines`) the parsing stays in the
+    parallel tasks.
     """
-    if SPREAD_PIN in df.columns:
-        condition = condition & (F.col(SPREAD_PIN) >= 0)
+    if PARSE_TASK in df.columns:
+        condition = condition & (F.col(PARSE_TASK) >= 0)
     return df.where(condition)
 
 
@@ -122,7 +129,9 @@ def parse_trip_fields(lines: DataFrame) -> DataFrame:
         .when(F.col("total_value").isNull(), F.lit("total_amount"))
         .when(empty_location, F.lit("location"))
     )
-    return typed.select("*", reason.alias("reason"))
+    # The task id is not deterministic, which pins this projection: filters on
+    # its columns (keep_where) stay above it and read the parsed values.
+    return typed.select("*", reason.alias("reason"), F.spark_partition_id().alias(PARSE_TASK))
 
 
 def is_valid_line() -> Column:
@@ -145,14 +154,21 @@ def typed_trips(classified: DataFrame) -> DataFrame:
     )
 
 
-def valid_trips(raw: DataFrame) -> DataFrame:
+def valid_trips(raw: DataFrame, first_month: str = None, last_month: str = None) -> DataFrame:
     """Typed trips of every valid line of ``raw``, repeats kept.
 
-    A valid line has a pickup time, so it is never an all-null line; only the
-    header test is applied before parsing. The scan then reads just the
-    fields the caller uses, instead of every field for the all-null test.
+    With ``first_month`` and ``last_month``, only lines of files of that
+    month range are kept; the test runs beside the parsing, in the same
+    parallel tasks. A valid line has a pickup time, so it is never an
+    all-null line; only the header test is applied before parsing, and the
+    scan reads just the fields the caller uses.
     """
-    return typed_trips(parse_trip_fields(raw.where(~is_header_line())))
+    parsed = parse_trip_fields(raw.where(~is_header_line()))
+    if first_month or last_month:
+        month = F.col("source_month")
+        in_range = month.between(F.lit(first_month or "0000-00"), F.lit(last_month or "9999-99"))
+        parsed = keep_where(parsed, F.coalesce(in_range, F.lit(False)))
+    return typed_trips(parsed)
 
 
 def trip_rejects(raw: DataFrame) -> DataFrame:

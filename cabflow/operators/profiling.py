@@ -119,26 +119,39 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def month_coverage(spark: SparkSession, raw: DataFrame, first: str, last: str) -> DataFrame:
-    """For each month of ``first..last``: file present, its lines and valid lines.
+def file_line_counts(parsed: DataFrame) -> DataFrame:
+    """Per file: all lines (noise included) and valid lines, from parsed lines."""
+    return parsed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_valid_line()).alias("valid_lines"),
+    )
 
-    A month's file is ``trips_yyyy-MM.csv``. Lines, header and blank lines
-    included, are counted per file in one aggregate over the raw lines; only
-    files named for a month of the range are kept, so the per-month side is
-    bounded by the parameters and safe to broadcast. Months without a file
-    report ``false, 0, 0``.
+
+def coverage_from_counts(spark: SparkSession, per_file: DataFrame, first: str, last: str) -> DataFrame:
+    """Join per-file line counts to the months of ``first..last``.
+
+    A month's file is ``trips_yyyy-MM.csv``. Only files named for a month of
+    the range are kept, so the per-file side is bounded by the parameters and
+    safe to broadcast. Months without a file report ``false, 0, 0``.
     """
     months = month_range(first, last)
     names = [f"trips_{m}.csv" for m in months]
-    parsed = parse_trip_fields(raw.where(F.col("source_file").isin(*names)))
-    per_file = parsed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_valid_line()).alias("valid_lines"),
-    )
-    month_rows = spark.createDataFrame([(m, n) for m, n in zip(months, names)], "month string, source_file string")
+    month_rows = spark.createDataFrame(list(zip(months, names)), "month string, source_file string")
+    per_file = per_file.where(F.col("source_file").isin(*names))
     return month_rows.join(F.broadcast(per_file), "source_file", "left").select(
         "month",
         F.col("lines").isNotNull().alias("file_present"),
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.col("valid_lines"), F.lit(0)).cast("bigint").alias("valid_lines"),
     )
+
+
+def month_coverage(spark: SparkSession, raw: DataFrame, first: str, last: str) -> DataFrame:
+    """For each month of ``first..last``: file present, its lines and valid lines.
+
+    Lines, header and blank lines included, are counted per file in one
+    aggregate over the raw lines of the range's files.
+    """
+    names = [f"trips_{m}.csv" for m in month_range(first, last)]
+    parsed = parse_trip_fields(raw.where(F.col("source_file").isin(*names)))
+    return coverage_from_counts(spark, file_line_counts(parsed), first, last)

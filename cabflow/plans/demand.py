@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from cabflow.operators import cleaning, rollups, series
 from cabflow.plans import settings, trip_sql
-from cabflow.plans.trip_quality import trip_lines_in_range
+from cabflow.sources.trips import read_trip_table
 
 
 def signed_trips_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """Signed contributions of the kept lines of the default month range."""
-    kept = cleaning.drop_zero_trips(cleaning.valid_trips(trip_lines_in_range(spark, folder)))
-    return cleaning.sign_trips(kept)
+    trips = cleaning.valid_trips(read_trip_table(spark, folder), settings.FIRST_MONTH, settings.LAST_MONTH)
+    return cleaning.sign_trips(cleaning.drop_zero_trips(trips))
 
 
 def daily_demand(spark: SparkSession, folder: str) -> DataFrame:

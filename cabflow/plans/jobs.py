@@ -23,7 +23,7 @@ from cabflow.plans.trip_quality import write_quarantine
 from cabflow.schemas import FEATURE_COLUMNS
 from cabflow.session import run_folder
 from cabflow.sources.features import read_feature_csv
-from cabflow.sources.trips import read_trip_table, within_months
+from cabflow.sources.trips import month_range, read_trip_table, within_months
 
 
 def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
@@ -78,26 +78,58 @@ def monthly_rollups(spark: SparkSession, raw: DataFrame, out: str, first: str, l
     Writes ``quarantine`` (rejected lines with their reason, by file),
     ``coverage`` (months of the range and whether their file came), and the
     ``daily``, ``route`` and ``hourly`` tables of exact per-file sums, each
-    partitioned by source month. The signed trips feed three aggregates, so
-    they are persisted once instead of being re-read and re-parsed three
-    times; a lost block is rebuilt from lineage. Returns the daily table, one
-    row per pickup date even when late lines put a date in two files.
+    partitioned by source month, so rerunning a month replaces its rows.
+
+    The lines are parsed once: the parsed columns the outputs need are
+    persisted and feed the coverage counts, the quarantine and one grouping-
+    sets aggregate that yields all three rollups; that small aggregate is
+    persisted in turn for its three writes. A lost block is rebuilt from
+    lineage. Returns the daily table, one row per pickup date even when late
+    lines put a date in two files.
     """
-    lines = within_months(raw, first, last)
-    classified = cleaning.classify_trip_lines(lines)
-    rejects = cleaning.keep_where(classified, F.col("reason").isNotNull()).select(
-        "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
-    )
-    _replace_partitions(rejects, f"{out}/quarantine", "source_file")
-    profiling.month_coverage(spark, raw, first, last).write.mode("overwrite").parquet(f"{out}/coverage")
-    signed = cleaning.sign_trips(cleaning.drop_zero_trips(cleaning.typed_trips(classified)))
-    signed = signed.persist(StorageLevel.MEMORY_AND_DISK)
+    names = [f"trips_{m}.csv" for m in month_range(first, last)]
+    parsed = cleaning.parse_trip_fields(raw.where(F.col("source_file").isin(*names)))
+    noise = cleaning.is_header_line() | cleaning.is_null_line()
+    parsed = parsed.select(
+        "source_file",
+        "source_month",
+        "vendor_id",
+        "pickup_ts",
+        "passenger_count",
+        "total_amount",
+        noise.alias("noise"),
+        "reason",
+        "vendor_text",
+        "pickup_value",
+        "dropoff_value",
+        "passenger_value",
+        "distance_value",
+        "total_value",
+        "startlocation",
+        "endlocation",
+        cleaning.PARSE_TASK,
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    sums = None
     try:
-        _replace_partitions(rollups.daily_sums(signed, by_file=True), f"{out}/daily", "source_month")
-        _replace_partitions(rollups.route_sums(signed, by_file=True), f"{out}/route", "source_month")
-        _replace_partitions(rollups.hourly_sums(signed, by_file=True), f"{out}/hourly", "source_month")
+        counts = parsed.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("noise") & F.col("reason").isNull()).alias("valid_lines")
+        )
+        profiling.coverage_from_counts(spark, counts, first, last).write.mode("overwrite").parquet(f"{out}/coverage")
+        rejects = cleaning.keep_where(parsed, ~F.col("noise") & F.col("reason").isNotNull()).select(
+            "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
+        )
+        _replace_partitions(rejects, f"{out}/quarantine", "source_file")
+        valid = cleaning.keep_where(parsed, ~F.col("noise"))
+        signed = cleaning.sign_trips(cleaning.drop_zero_trips(cleaning.typed_trips(valid)))
+        sums = rollups.rollups_by_file(signed).persist(StorageLevel.MEMORY_AND_DISK)
+        for rollup, (keys, _) in rollups.ROLLUP_SETS.items():
+            columns = [F.col(k).alias("day") if k == "dropoff_day" else F.col(k) for k in keys]
+            table = sums.where(F.col("rollup") == rollup).select(*columns, *rollups.SUM_COLUMNS)
+            _replace_partitions(table, f"{out}/{rollup}", "source_month")
     finally:
-        signed.unpersist()
+        parsed.unpersist()
+        if sums is not None:
+            sums.unpersist()
     return read_daily_table(spark, f"{out}/daily")
 
 

@@ -118,22 +118,18 @@ def zone_forest(spark: SparkSession, folder: str) -> DataFrame:
         station_weather(spark, folder).select(F.col("obs_date").alias("day"), "temprature", "rain", "snw")
     )
     rows = long.join(weather, "day", "left").select("*", *calendar_columns("day"))
+    # The forest and the fill values pass over these rows many times; a
+    # reliable checkpoint in the shared folder computes them from the trip
+    # lines once and cuts the lineage.
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
     cutoff = settings.TRAIN_CUTOFF
-    levels = (
-        rows.where(F.col("ID") <= cutoff)
-        .groupBy("startlocation")
-        .agg(F.avg("value").alias("zone_level"))
-    )
-    fills = rows.where(F.col("ID") <= cutoff).agg(
-        F.avg("temprature").alias("t"), F.avg("rain").alias("r"), F.avg("snw").alias("s")
-    ).first()
+    training = rows.where(F.col("ID") <= cutoff)
+    levels = training.groupBy("startlocation").agg(F.avg("value").alias("zone_level"))
+    fills = training.agg(F.avg("temprature").alias("t"), F.avg("rain").alias("r"), F.avg("snw").alias("s")).first()
     rows = rows.join(sized_broadcast(levels), "startlocation").fillna(
         {"temprature": fills["t"] or 0.0, "rain": round(fills["r"] or 0.0), "snw": round(fills["s"] or 0.0)}
     )
-    # The forest passes over its input many times; a reliable checkpoint in
-    # the shared folder stops each pass from re-reading the trip lines.
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
     features = MODEL_FEATURES + ["zone_level"]
     pipeline = regression.forest_pipeline(
         features, "value", settings.FOREST_TREES, settings.FOREST_DEPTH, settings.FOREST_BINS, settings.FOREST_SEED

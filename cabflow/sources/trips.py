@@ -45,28 +45,23 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path)
 
 
-# Column that pins a redistribution of narrow input (see spread_lines).
-SPREAD_PIN = "_spread_task"
-
-
 def spread_lines(lines: DataFrame, min_partitions: int = None) -> DataFrame:
     """Spread a narrow scan over every task slot before lines are parsed.
 
     A file written as one row group is read by one task, and parsing every
     field of every line is the costly part of each trip job. When the scan
     yields fewer partitions than ``min_partitions`` (default: twice the
-    default parallelism), the lines are redistributed round-robin and tagged
-    with the id of the task that holds them. Filters that refer to the tag
-    (see :func:`cabflow.operators.cleaning.keep_where`) stay above the
-    redistribution, so the parsing runs in parallel. Wide inputs, such as a
+    default parallelism), the lines are redistributed round-robin; the
+    parsing step (see :func:`cabflow.operators.cleaning.parse_trip_fields`)
+    then runs above the redistribution, in parallel. Wide inputs, such as a
     large table of many files, are returned unchanged and keep the plain
-    scan-filter-aggregate plan.
+    scan-parse-aggregate plan with no extra shuffle.
     """
     spark = lines.sparkSession
     target = min_partitions or 2 * spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= target:
         return lines
-    return lines.repartition(target).withColumn(SPREAD_PIN, F.spark_partition_id())
+    return lines.repartition(target)
 
 
 def read_trip_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
