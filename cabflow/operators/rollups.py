@@ -135,24 +135,25 @@ def grand_totals(sums: DataFrame, name: str) -> DataFrame:
     )
 
 
-# Keys of the three rollups, and the grouping id of each rollup's key set
-# (grouping_id sets a bit for every key left out, first key highest).
-ROLLUP_KEYS = ["source_month", "day", "startlocation", "endlocation", "dropoff_day", "hour_of_day"]
-ROLLUP_SETS = {
-    "daily": (["source_month", "day"], 0b001111),
-    "route": (["source_month", "day", "startlocation", "endlocation"], 0b000011),
-    "hourly": (["source_month", "dropoff_day", "hour_of_day"], 0b011100),
+# Keys of the daily, route and hourly rollups.
+ROLLUP_KEYS = {
+    "daily": ["day"],
+    "route": ["day", "startlocation", "endlocation"],
+    "hourly": ["dropoff_day", "hour_of_day"],
 }
 
 
-def rollups_by_file(signed: DataFrame) -> DataFrame:
-    """Exact per-file sums of the daily, route and hourly rollups in one pass.
+def grouped_rollups(signed: DataFrame, sets: dict) -> DataFrame:
+    """Exact sums of several rollups of the same trips in one pass.
 
-    Grouping sets expand each trip once per rollup before a single shuffle.
-    ``rollup`` names the set a row belongs to; keys outside the set are null.
+    ``sets`` maps a rollup name to its key columns, chosen from ``source_month``,
+    ``day`` (pickup date), ``startlocation``, ``endlocation``, ``dropoff_day``
+    and ``hour_of_day``. Grouping sets expand each trip once per rollup before
+    a single shuffle; ``rollup`` names the set of each row, and keys outside
+    a row's set are null.
     """
     keyed = signed.select(
-        "source_month",
+        *[c for c in ["source_month"] if c in signed.columns],
         pickup_date().alias("day"),
         "startlocation",
         "endlocation",
@@ -163,45 +164,34 @@ def rollups_by_file(signed: DataFrame) -> DataFrame:
         "distance",
         "trips",
     )
-    sets = [[F.col(k) for k in keys] for keys, _ in ROLLUP_SETS.values()]
-    rows = keyed.groupingSets(sets, *ROLLUP_KEYS).agg(F.grouping_id(*ROLLUP_KEYS).alias("set_id"), *net_sums())
+    all_keys = []
+    for keys in sets.values():
+        all_keys += [k for k in keys if k not in all_keys]
+    rows = keyed.groupingSets([[F.col(k) for k in keys] for keys in sets.values()], *all_keys).agg(
+        F.grouping_id(*all_keys).alias("set_id"), *net_sums()
+    )
+    # grouping_id sets one bit per key left out of the set, first key highest.
     name = F.lit(None).cast("string")
-    for rollup, (_, set_id) in ROLLUP_SETS.items():
+    for rollup, keys in sets.items():
+        set_id = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in keys)
         name = F.when(F.col("set_id") == set_id, F.lit(rollup)).otherwise(name)
     return rows.withColumn("rollup", name).drop("set_id")
 
 
+def rollup_table(grouped: DataFrame, rollup: str, keys) -> DataFrame:
+    """The rows of one rollup of :func:`grouped_rollups`, with its keys and sums."""
+    return grouped.where(F.col("rollup") == rollup).select(*keys, *SUM_COLUMNS)
+
+
 def reconcile_rollups(signed: DataFrame) -> DataFrame:
     """Grand totals of the daily, route and hourly rollups, one row each.
 
     The three rows must be equal in every measure: each rollup partitions the
     same kept lines, only by different keys. All three rollups come from one
-    pass over the trips: grouping sets expand each trip once per rollup
-    before a single shuffle, and the rollup rows are then added up per set.
+    grouping-sets pass, and each rollup's rows are then added up.
     """
-    keyed = signed.select(
-        pickup_date().alias("day"),
-        "startlocation",
-        "endlocation",
-        dropoff_date().alias("dropoff_day"),
-        F.hour("dropoff_ts").alias("hour_of_day"),
-        "amount",
-        "passengers",
-        "distance",
-        "trips",
-    )
-    daily_set = [F.col("day")]
-    route_set = [F.col("day"), F.col("startlocation"), F.col("endlocation")]
-    hourly_set = [F.col("dropoff_day"), F.col("hour_of_day")]
-    all_keys = ["day", "startlocation", "endlocation", "dropoff_day", "hour_of_day"]
-    rows = keyed.groupingSets([daily_set, route_set, hourly_set], *all_keys).agg(
-        F.grouping_id(*all_keys).alias("set_id"), *net_sums()
-    )
-    # grouping_id sets a bit for every key left out of a set, first key highest.
-    names = F.when(F.col("set_id") == 0b01111, F.lit("daily")).when(F.col("set_id") == 0b00011, F.lit("route")).when(
-        F.col("set_id") == 0b11100, F.lit("hourly")
-    )
-    totals = rows.groupBy(names.alias("rollup")).agg(
+    rows = grouped_rollups(signed.drop("source_month"), ROLLUP_KEYS)
+    totals = rows.groupBy("rollup").agg(
         F.sum("amount").alias("amount"),
         F.sum("passenger").cast("bigint").alias("passenger"),
         F.sum("distance").alias("distance"),

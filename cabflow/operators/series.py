@@ -44,22 +44,24 @@ def dense_series(
 ) -> DataFrame:
     """One row per key with a row in the span: one value per day, zero on missing days.
 
-    Element ``i`` is the value of day ``first + i``. The array is assembled
-    from a per-key map of day offsets, with no cross join of keys and days.
+    Element ``i`` is the value of day ``first + i``. The key's (day offset,
+    value) entries are sorted, and each entry contributes the zeros of the gap
+    before it followed by its value, so the array is built in one linear pass,
+    with no cross join of keys and days and no per-day lookups.
     """
     n = span_days(first, last)
     in_span = sums.where(F.col(day).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     offset = F.datediff(F.col(day), F.lit(first).cast("date"))
-    by_offset = F.map_from_entries(F.collect_list(F.struct(offset.alias("k"), F.col(value).cast("double").alias("v"))))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.coalesce(F.element_at(F.col("by_offset"), i), F.lit(0.0)),
-    )
-    return (
-        in_span.groupBy(key)
-        .agg(by_offset.alias("by_offset"))
-        .select(key, dense.alias("values"), F.lit(n).cast("int").alias("n"))
+    entries = F.array_sort(F.collect_list(F.struct(offset.alias("k"), F.col(value).cast("double").alias("v"))))
+    grouped = in_span.groupBy(key).agg(entries.alias("entries"))
+    e = F.col("entries")
+    previous = F.concat(F.array(F.lit(-1)), F.transform(F.slice(e, 1, F.size(e) - 1), lambda x: x["k"]))
+    pieces = F.zip_with(
+        e, previous, lambda x, p: F.concat(F.array_repeat(F.lit(0.0), x["k"] - p - 1), F.array(x["v"]))
     )
+    tail = F.array_repeat(F.lit(0.0), F.lit(n - 1) - F.element_at(e, -1)["k"])
+    dense = F.concat(F.flatten(pieces), tail)
+    return grouped.select(key, dense.alias("values"), F.lit(n).cast("int").alias("n"))
 
 
 def long_series(dense: DataFrame, first: str, key: str = "startlocation") -> DataFrame:

@@ -121,10 +121,10 @@ def monthly_rollups(spark: SparkSession, raw: DataFrame, out: str, first: str, l
         _replace_partitions(rejects, f"{out}/quarantine", "source_file")
         valid = cleaning.keep_where(parsed, ~F.col("noise"))
         signed = cleaning.sign_trips(cleaning.drop_zero_trips(cleaning.typed_trips(valid)))
-        sums = rollups.rollups_by_file(signed).persist(StorageLevel.MEMORY_AND_DISK)
-        for rollup, (keys, _) in rollups.ROLLUP_SETS.items():
-            columns = [F.col(k).alias("day") if k == "dropoff_day" else F.col(k) for k in keys]
-            table = sums.where(F.col("rollup") == rollup).select(*columns, *rollups.SUM_COLUMNS)
+        by_file = {name: ["source_month"] + keys for name, keys in rollups.ROLLUP_KEYS.items()}
+        sums = rollups.grouped_rollups(signed, by_file).persist(StorageLevel.MEMORY_AND_DISK)
+        for rollup, keys in by_file.items():
+            table = rollups.rollup_table(sums, rollup, keys).withColumnRenamed("dropoff_day", "day")
             _replace_partitions(table, f"{out}/{rollup}", "source_month")
     finally:
         parsed.unpersist()
@@ -142,19 +142,34 @@ def monthly_rollup_run(spark: SparkSession, folder: str) -> DataFrame:
 def ingest(spark: SparkSession, raw: DataFrame, out: str, first: str, last: str) -> DataFrame:
     """Validate the trip lines of ``first..last`` into typed trips and a quarantine.
 
-    Writes ``trips`` (typed, by source month), ``quarantine`` (rejected lines
-    and reasons, by file) and ``missing_months`` (months of the range without
-    a file). Returns the typed trips as written.
+    Writes ``trips`` (typed, by source month, replacing only the months
+    written), ``quarantine`` (rejected lines and reasons, by file) and
+    ``missing_months`` (months of the range without a file). The lines are
+    parsed once; the parsed columns are persisted for the three outputs.
+    Returns the typed trips as written.
     """
-    lines = within_months(raw, first, last)
-    classified = cleaning.classify_trip_lines(lines)
-    _replace_partitions(cleaning.typed_trips(classified), f"{out}/trips", "source_month")
-    rejects = cleaning.keep_where(classified, F.col("reason").isNotNull()).select(
-        "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
-    )
-    write_quarantine(rejects, f"{out}/quarantine")
-    coverage = profiling.month_coverage(spark, raw, first, last)
-    coverage.where(~F.col("file_present")).select("month").write.mode("overwrite").parquet(f"{out}/missing_months")
+    names = [f"trips_{m}.csv" for m in month_range(first, last)]
+    parsed = cleaning.parse_trip_fields(raw.where(F.col("source_file").isin(*names)))
+    noise = cleaning.is_header_line() | cleaning.is_null_line()
+    parsed = parsed.select(
+        "source_file", "source_month", "vendor_id", "pickup_ts", "passenger_count", "total_amount",
+        noise.alias("noise"), "reason", "vendor_text", "pickup_value", "dropoff_value", "passenger_value",
+        "distance_value", "total_value", "startlocation", "endlocation", cleaning.PARSE_TASK,
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = cleaning.keep_where(parsed, ~F.col("noise"))
+        _replace_partitions(cleaning.typed_trips(valid), f"{out}/trips", "source_month")
+        rejects = cleaning.keep_where(parsed, ~F.col("noise") & F.col("reason").isNotNull()).select(
+            "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
+        )
+        _replace_partitions(rejects, f"{out}/quarantine", "source_file")
+        counts = parsed.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("noise") & F.col("reason").isNull()).alias("valid_lines")
+        )
+        coverage = profiling.coverage_from_counts(spark, counts, first, last)
+        coverage.where(~F.col("file_present")).select("month").write.mode("overwrite").parquet(f"{out}/missing_months")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/trips").select(*cleaning.TYPED_TRIP_COLUMNS)
 
 
@@ -185,6 +200,26 @@ ROUTE_CSV_SCHEMA = T.StructType(
 HOURLY_CSV_SCHEMA = T.StructType(DAILY_CSV_SCHEMA.fields + [T.StructField("hour", T.StringType())])
 
 
+def export_demand_csv(signed: DataFrame, out: str, mode: str = "append") -> None:
+    """Write the daily and route rollups of ``signed`` as headerless CSV, computed in one pass.
+
+    Both rollups come from one grouping-sets aggregate, persisted for the two
+    writes; see :func:`export_rollups_csv` for the layout.
+    """
+    sums = rollups.grouped_rollups(signed.drop("source_month"), {k: rollups.ROLLUP_KEYS[k] for k in ("daily", "route")})
+    sums = sums.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        daily = rollups.as_doubles(rollups.rollup_table(sums, "daily", ["day"]))
+        route = rollups.as_doubles(rollups.rollup_table(sums, "route", ["day", "startlocation", "endlocation"]))
+        daily = daily.select(iso_date("day").alias("realdate"), date_id("day").alias("date"), *rollups.SUM_COLUMNS)
+        route = route.select(
+            iso_date("day").alias("realdate"), date_id("day").alias("date"), *rollups.SUM_COLUMNS, "startlocation", "endlocation"
+        )
+        export_rollups_csv(daily, route, out, mode)
+    finally:
+        sums.unpersist()
+
+
 def export_rollups_csv(daily: DataFrame, route: DataFrame, out: str, mode: str = "append") -> None:
     """Write the daily and route rollups as headerless CSV in their fixed column order.
 
@@ -196,9 +231,8 @@ def export_rollups_csv(daily: DataFrame, route: DataFrame, out: str, mode: str =
 
 
 def rollup_csv_run(spark: SparkSession, folder: str) -> DataFrame:
-    signed = signed_trips_in_range(spark, folder)
     out = run_folder(spark, "rollup-csv")
-    export_rollups_csv(rollups.daily_demand(signed), rollups.route_demand(signed), out, mode="append")
+    export_demand_csv(signed_trips_in_range(spark, folder), out, mode="append")
     return spark.read.schema(DAILY_CSV_SCHEMA).option("header", "false").csv(f"{out}/daily")
 
 
