@@ -58,12 +58,12 @@ def fit_series(
     Returns the keys, the chosen order, term names and coefficients, the
     residual variance, AIC, the number of observations, a ``status`` and the
     ``forecast`` array of ``horizon`` values. Rows are hash-partitioned by key
-    over ``partitions`` tasks (default: twice the default parallelism); one
+    over ``partitions`` tasks (default: four times the default parallelism); one
     series is one row, so a hot key cannot make a task larger than one series.
     """
     spark = series.sparkSession
     keys = list(keys)
-    parts = partitions or max(1, 2 * spark.sparkContext.defaultParallelism)
+    parts = partitions or max(1, 4 * spark.sparkContext.defaultParallelism)
     key_fields = [series.schema[k] for k in keys]
     schema = T.StructType(key_fields + MODEL_FIELDS)
     body = functools.partial(

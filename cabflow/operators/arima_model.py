@@ -144,7 +144,7 @@ def hannan_rissanen(w, p, q, const):
     return np.asarray(start, dtype=float)
 
 
-def fit_css(w, p, q, const, start, max_iter=40, tol=1e-9):
+def fit_css(w, p, q, const, start, max_iter=40, tol=1e-7):
     """Minimise the conditional sum of squares by damped Gauss-Newton."""
     params = hannan_rissanen(w, p, q, const)
     r = residuals(params, w, p, q, const, start)
