@@ -243,3 +243,26 @@ def zone_arima(spark: SparkSession, folder: str) -> DataFrame:
         "q",
         "status",
     )
+
+
+def zone_arima_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start zone: the chosen ARIMA order and its holdout RMSE and MAPE.
+
+    Scores the forecast steps of :func:`zone_arima` that align with a day of
+    the span, exactly as the zone-mean baseline is scored, so the two can be
+    compared zone by zone.
+    """
+    steps = zone_arima(spark, folder).where(F.col("actual").isNotNull())
+    return zone_scores(steps)
+
+
+def zone_scores(steps: DataFrame) -> DataFrame:
+    """RMSE over aligned steps and MAPE over steps with a nonzero actual, per zone."""
+    diff = F.col("forecast") - F.col("actual")
+    ape = evaluate.percentage_error(F.col("actual"), F.col("forecast"))
+    return steps.groupBy("startlocation", "p", "d", "q", "status").agg(
+        F.round(F.sqrt(F.avg(diff * diff)), evaluate.METRIC_DECIMALS).alias("rmse"),
+        F.round(F.avg(ape), evaluate.METRIC_DECIMALS).alias("mape"),
+        F.count(F.lit(1)).alias("n_steps"),
+        F.count(ape).alias("n_scored"),
+    )
