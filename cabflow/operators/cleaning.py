@@ -26,6 +26,19 @@ HEADER_VENDOR = "VendorID"
 # Reasons a line is rejected, in the order the rules are checked.
 REJECT_REASONS = ["pickup_ts", "dropoff_ts", "passenger_count", "trip_distance", "total_amount", "location"]
 
+# Raw columns that parsing reads.
+PARSED_FIELDS = [
+    "source_file",
+    "vendor_id",
+    "pickup_ts",
+    "dropoff_ts",
+    "passenger_count",
+    "trip_distance",
+    "total_amount",
+    "start_location",
+    "end_location",
+]
+
 TYPED_TRIP_COLUMNS = [
     "source_month",
     "vendor_id",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.timekeys import date_id, iso_date
+from cabflow.schemas import MONEY
 
 SUM_COLUMNS = ["amount", "passenger", "distance", "tripcount"]
 
@@ -178,6 +179,60 @@ def grouped_rollups(signed: DataFrame, sets: dict) -> DataFrame:
     return rows.withColumn("rollup", name).drop("set_id")
 
 
+def rollups_with_line_counts(parsed: DataFrame, sets: dict, noise: Column) -> DataFrame:
+    """Rollups of the kept lines and per-file line counts, from parsed lines in one pass.
+
+    ``parsed`` holds every line with its parsed fields (see
+    :func:`cabflow.operators.cleaning.parse_trip_fields`); ``noise`` marks
+    header and blank lines. Measures are summed only over kept lines (valid
+    and nonzero, signed), so no filtered copy of the lines is needed: the
+    rollup sets of ``sets`` keep the groups with at least one kept line, and a
+    ``files`` set counts every line and every valid line of each file.
+    Grouping sets expand each line once per set before one partial
+    aggregate, so the shuffle carries only group rows.
+    """
+    valid = ~noise & F.col("reason").isNull()
+    kept = (
+        valid
+        & (F.col("passenger_value") != 0)
+        & (F.col("distance_value") != 0)
+        & (F.col("total_value") != 0)
+    )
+    s = F.when(F.col("total_value") < 0, F.lit(-1)).otherwise(F.lit(1))
+    keyed = parsed.select(
+        "source_file",
+        "source_month",
+        F.col("pickup_value").cast("date").alias("day"),
+        "startlocation",
+        "endlocation",
+        F.col("dropoff_value").cast("date").alias("dropoff_day"),
+        F.hour("dropoff_value").alias("hour_of_day"),
+        F.when(kept, F.col("total_value")).alias("amount"),
+        F.when(kept, s * F.col("passenger_value")).cast("int").alias("passengers"),
+        F.when(kept, (F.col("distance_value") * s).cast(MONEY)).alias("distance"),
+        F.when(kept, s).cast("int").alias("trips"),
+        valid.alias("is_valid"),
+        kept.alias("is_kept"),
+    )
+    all_sets = {"files": ["source_file"], **sets}
+    all_keys = []
+    for keys in all_sets.values():
+        all_keys += [k for k in keys if k not in all_keys]
+    rows = keyed.groupingSets([[F.col(k) for k in keys] for keys in all_sets.values()], *all_keys).agg(
+        F.grouping_id(*all_keys).alias("set_id"),
+        *net_sums(),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("is_valid").alias("valid_lines"),
+        F.count_if("is_kept").alias("kept_lines"),
+    )
+    name = F.lit(None).cast("string")
+    for rollup, keys in all_sets.items():
+        set_id = sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in keys)
+        name = F.when(F.col("set_id") == set_id, F.lit(rollup)).otherwise(name)
+    rows = rows.withColumn("rollup", name).drop("set_id")
+    return rows.where((F.col("rollup") == "files") | (F.col("kept_lines") > 0))
+
+
 def rollup_table(grouped: DataFrame, rollup: str, keys) -> DataFrame:
     """The rows of one rollup of :func:`grouped_rollups`, with its keys and sums."""
     return grouped.where(F.col("rollup") == rollup).select(*keys, *SUM_COLUMNS)

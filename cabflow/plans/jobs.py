@@ -23,11 +23,18 @@ from cabflow.plans.trip_quality import write_quarantine
 from cabflow.schemas import FEATURE_COLUMNS
 from cabflow.session import run_folder
 from cabflow.sources.features import read_feature_csv
-from cabflow.sources.trips import month_range, read_trip_table, within_months
+from cabflow.sources.trips import month_range, read_trip_table, spread_lines, within_months
 
 
-def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds."""
+def _replace_partitions(df: DataFrame, path: str, partition: str, compact: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
+
+    ``compact`` gathers each partition value into one task first, so an
+    aggregated table gets one file per value instead of one per shuffle
+    partition; tables that grow with the lines keep their parallel layout.
+    """
+    if compact:
+        df = df.repartition(partition)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -80,63 +87,43 @@ def monthly_rollups(spark: SparkSession, raw: DataFrame, out: str, first: str, l
     ``daily``, ``route`` and ``hourly`` tables of exact per-file sums, each
     partitioned by source month, so rerunning a month replaces its rows.
 
-    The lines are parsed once: the parsed columns the outputs need are
-    persisted and feed the coverage counts, the quarantine and one grouping-
-    sets aggregate that yields all three rollups; that small aggregate is
-    persisted in turn for its three writes. A lost block is rebuilt from
-    lineage. Returns the daily table, one row per pickup date even when late
-    lines put a date in two files.
+    Two passes over the lines, and nothing the size of the input is kept:
+    one grouping-sets aggregate yields the three rollups and the per-file
+    line counts (that small result is persisted for its four writes), and
+    one filter writes the rejected lines. Returns the daily table, one row
+    per pickup date even when late lines put a date in two files.
     """
     names = [f"trips_{m}.csv" for m in month_range(first, last)]
-    parsed = cleaning.parse_trip_fields(raw.where(F.col("source_file").isin(*names)))
     noise = cleaning.is_header_line() | cleaning.is_null_line()
-    parsed = parsed.select(
-        "source_file",
-        "source_month",
-        "vendor_id",
-        "pickup_ts",
-        "passenger_count",
-        "total_amount",
-        noise.alias("noise"),
-        "reason",
-        "vendor_text",
-        "pickup_value",
-        "dropoff_value",
-        "passenger_value",
-        "distance_value",
-        "total_value",
-        "startlocation",
-        "endlocation",
-        cleaning.PARSE_TASK,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sums = None
+    # The noise flag reads every field; computed before the lines are spread,
+    # only the parsed fields and the flag travel.
+    lines = spread_lines(
+        raw.where(F.col("source_file").isin(*names)).select(*cleaning.PARSED_FIELDS, noise.alias("noise"))
+    )
+    by_file = {name: ["source_month"] + keys for name, keys in rollups.ROLLUP_KEYS.items()}
+    parsed = cleaning.parse_trip_fields(lines)
+    sums = rollups.rollups_with_line_counts(parsed, by_file, F.col("noise"))
+    sums = sums.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = parsed.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("noise") & F.col("reason").isNull()).alias("valid_lines")
-        )
+        counts = sums.where(F.col("rollup") == "files").select("source_file", "lines", "valid_lines")
         profiling.coverage_from_counts(spark, counts, first, last).write.mode("overwrite").parquet(f"{out}/coverage")
-        rejects = cleaning.keep_where(parsed, ~F.col("noise") & F.col("reason").isNotNull()).select(
-            "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
-        )
-        _replace_partitions(rejects, f"{out}/quarantine", "source_file")
-        valid = cleaning.keep_where(parsed, ~F.col("noise"))
-        signed = cleaning.sign_trips(cleaning.drop_zero_trips(cleaning.typed_trips(valid)))
-        by_file = {name: ["source_month"] + keys for name, keys in rollups.ROLLUP_KEYS.items()}
-        sums = rollups.grouped_rollups(signed, by_file).persist(StorageLevel.MEMORY_AND_DISK)
         for rollup, keys in by_file.items():
             table = rollups.rollup_table(sums, rollup, keys).withColumnRenamed("dropoff_day", "day")
-            _replace_partitions(table, f"{out}/{rollup}", "source_month")
+            _replace_partitions(table, f"{out}/{rollup}", "source_month", compact=True)
     finally:
-        parsed.unpersist()
-        if sums is not None:
-            sums.unpersist()
+        sums.unpersist()
+    rejects = cleaning.keep_where(
+        cleaning.parse_trip_fields(lines.where(~F.col("noise"))), F.col("reason").isNotNull()
+    ).select("source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount")
+    _replace_partitions(rejects, f"{out}/quarantine", "source_file")
     return read_daily_table(spark, f"{out}/daily")
 
 
 def monthly_rollup_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monthly rollup job over the trip table into a fresh shared folder."""
     out = run_folder(spark, "monthly-rollups")
-    return monthly_rollups(spark, read_trip_table(spark, folder), out, settings.FIRST_MONTH, settings.LAST_MONTH)
+    raw = read_trip_table(spark, folder, spread=False)
+    return monthly_rollups(spark, raw, out, settings.FIRST_MONTH, settings.LAST_MONTH)
 
 
 def ingest(spark: SparkSession, raw: DataFrame, out: str, first: str, last: str) -> DataFrame:
@@ -276,7 +263,7 @@ def upsert_daily(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     ))
     per_file = cleaning.sign_trips(kept, keep=("source_file",))
     sums = per_file.groupBy("source_file", rollups.pickup_date().alias("day")).agg(*rollups.net_sums())
-    _replace_partitions(sums, table, "source_file")
+    _replace_partitions(sums, table, "source_file", compact=True)
     return read_daily_table(spark, table)
 
 
