@@ -5,7 +5,6 @@ valid, numerically nonzero lines, signs cancellations and aggregates once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.operators import cleaning, rollups, series
 from cabflow.plans import settings, trip_sql

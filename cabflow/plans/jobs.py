@@ -19,11 +19,10 @@ from cabflow.operators.joins import sized_broadcast
 from cabflow.plans import settings, trip_sql
 from cabflow.plans.demand import signed_trips_in_range
 from cabflow.plans.enrichment import _CALENDAR_SQL, _WEATHER_CTE, station_weather
-from cabflow.plans.trip_quality import write_quarantine
 from cabflow.schemas import FEATURE_COLUMNS
 from cabflow.session import run_folder
 from cabflow.sources.features import read_feature_csv
-from cabflow.sources.trips import month_range, read_trip_table, spread_lines, within_months
+from cabflow.sources.trips import file_month, month_range, read_trip_table, spread_lines
 
 
 def _replace_partitions(df: DataFrame, path: str, partition: str, compact: bool = False) -> None:
@@ -131,33 +130,26 @@ def ingest(spark: SparkSession, raw: DataFrame, out: str, first: str, last: str)
 
     Writes ``trips`` (typed, by source month, replacing only the months
     written), ``quarantine`` (rejected lines and reasons, by file) and
-    ``missing_months`` (months of the range without a file). The lines are
-    parsed once; the parsed columns are persisted for the three outputs.
-    Returns the typed trips as written.
+    ``missing_months`` (months of the range without a file). Nothing the
+    size of the input is kept between steps: the trips and the rejects each
+    take one pass, and the month coverage needs only a count of lines per
+    file plus the valid lines counted in the trips just written. Returns the
+    typed trips as written.
     """
     names = [f"trips_{m}.csv" for m in month_range(first, last)]
-    parsed = cleaning.parse_trip_fields(raw.where(F.col("source_file").isin(*names)))
-    noise = cleaning.is_header_line() | cleaning.is_null_line()
-    parsed = parsed.select(
-        "source_file", "source_month", "vendor_id", "pickup_ts", "passenger_count", "total_amount",
-        noise.alias("noise"), "reason", "vendor_text", "pickup_value", "dropoff_value", "passenger_value",
-        "distance_value", "total_value", "startlocation", "endlocation", cleaning.PARSE_TASK,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = cleaning.keep_where(parsed, ~F.col("noise"))
-        _replace_partitions(cleaning.typed_trips(valid), f"{out}/trips", "source_month")
-        rejects = cleaning.keep_where(parsed, ~F.col("noise") & F.col("reason").isNotNull()).select(
-            "source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount"
-        )
-        _replace_partitions(rejects, f"{out}/quarantine", "source_file")
-        counts = parsed.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("noise") & F.col("reason").isNull()).alias("valid_lines")
-        )
-        coverage = profiling.coverage_from_counts(spark, counts, first, last)
-        coverage.where(~F.col("file_present")).select("month").write.mode("overwrite").parquet(f"{out}/missing_months")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out}/trips").select(*cleaning.TYPED_TRIP_COLUMNS)
+    lines = raw.where(F.col("source_file").isin(*names))
+    _replace_partitions(cleaning.valid_trips(lines), f"{out}/trips", "source_month")
+    rejects = cleaning.trip_rejects(lines)
+    _replace_partitions(rejects, f"{out}/quarantine", "source_file")
+    trips = spark.read.parquet(f"{out}/trips")
+    valid = trips.groupBy("source_month").agg(F.count(F.lit(1)).alias("valid_lines"))
+    per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    counts = per_file.join(valid, file_month("source_file") == valid["source_month"], "left").select(
+        "source_file", "lines", F.coalesce(F.col("valid_lines"), F.lit(0)).alias("valid_lines")
+    )
+    coverage = profiling.coverage_from_counts(spark, counts, first, last)
+    coverage.where(~F.col("file_present")).select("month").write.mode("overwrite").parquet(f"{out}/missing_months")
+    return trips.select(*cleaning.TYPED_TRIP_COLUMNS)
 
 
 def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
