@@ -11,9 +11,12 @@ writes them under ``batch_id=<n>`` with overwrite, so a batch that is run
 again after a failure replaces its own output instead of adding to it. The
 source offsets and the aggregation state live in the checkpoint folder, so
 a stopped query resumes where it left off without losing or double counting
-lines. Readers take, per hour, the row of the latest batch.
+lines. Readers take, per hour, the row of the latest batch; an occasional
+compaction (:func:`compact_hourly_table`) writes a snapshot that later reads
+start from, so reads stay bounded on a stream that runs for months.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,11 +73,54 @@ def start_hourly_stream(lines: DataFrame, table: str, checkpoint: str, available
     return writer.start()
 
 
-def read_hourly_stream_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current hourly rollup: per hour, the totals of the latest batch that changed it."""
-    updates = spark.read.parquet(table)
+def _latest_rows(updates: DataFrame) -> DataFrame:
+    """Per hour, the sums of the row with the greatest ``batch_id``."""
     latest = F.max_by(F.struct("amount", "passenger", "distance", "tripcount"), "batch_id").alias("t")
-    current = updates.groupBy("day", "hour_of_day").agg(latest).select("day", "hour_of_day", "t.*")
+    return updates.groupBy("day", "hour_of_day").agg(latest, F.max("batch_id").alias("batch_id")).select(
+        "day", "hour_of_day", "t.*", "batch_id"
+    )
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str):
+    """The ``through`` value of the newest snapshot, or None when there is none."""
+    try:
+        row = spark.read.parquet(snapshots).agg(F.max("through").alias("through")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row["through"]
+
+
+def current_hourly_sums(spark: SparkSession, table: str, snapshots: str = None) -> DataFrame:
+    """Exact running sums per hour: the newest snapshot plus the batches after it.
+
+    Batch folders up to the snapshot are pruned from the read by their
+    ``batch_id`` partition value, so the cost of a read does not grow with
+    the number of batches already compacted.
+    """
+    updates = spark.read.parquet(table)
+    through = _latest_snapshot(spark, snapshots) if snapshots else None
+    if through is not None:
+        snapshot = spark.read.parquet(snapshots).where(F.col("through") == through).drop("through")
+        updates = snapshot.unionByName(updates.where(F.col("batch_id") > through))
+    return _latest_rows(updates)
+
+
+def compact_hourly_table(spark: SparkSession, table: str, snapshots: str) -> int:
+    """Write the current totals as the snapshot ``through=<last batch>``; return that batch.
+
+    Meant to run now and then beside a long-running stream. The snapshot
+    covers every batch folder complete at the time; later batches are read on
+    top of it. Rerunning it for the same batch rewrites the same snapshot.
+    """
+    through = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    current = current_hourly_sums(spark, table, snapshots).where(F.col("batch_id") <= through)
+    current.write.mode("overwrite").parquet(f"{snapshots}/through={through}")
+    return through
+
+
+def read_hourly_stream_table(spark: SparkSession, table: str, snapshots: str = None) -> DataFrame:
+    """The current hourly rollup: per hour, the totals of the latest batch that changed it."""
+    current = current_hourly_sums(spark, table, snapshots)
     label = F.lpad(F.col("hour_of_day").cast("string"), 2, "0")
     return rollups.as_doubles(current).select(
         F.concat(iso_date("day"), F.lit(" "), label).alias("realdate"),
