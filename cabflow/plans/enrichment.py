@@ -275,3 +275,33 @@ SELECT CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, c.condition, count(*) A
 FROM daily JOIN cond c ON c.obs_date = daily.d
 WHERE d BETWEEN DATE '2016-07-01' AND DATE '2017-12-31' AND c.condition IS NOT NULL
 GROUP BY 1, 2"""
+
+
+def borough_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Net demand per pickup borough and drop-off hour, the grain for peak planning.
+
+    The borough comes from the start zone (trimmed, lower-cased; null when
+    unknown, as its own group); hours are wall-clock drop-off hours as in the
+    hourly rollup. Trips meet the zone dimension in a broadcast join, so the
+    aggregate is the only shuffle.
+    """
+    signed = signed_trips_in_range(spark, folder)
+    start = _borough_lookup(spark, folder, "start")
+    joined = signed.join(start, signed["startlocation"] == start["start_key"], "left")
+    sums = joined.groupBy(
+        rollups.dropoff_date().alias("day"), F.hour("dropoff_ts").alias("hour_of_day"), F.col("start_borough").alias("borough")
+    ).agg(*rollups.net_sums())
+    label = F.lpad(F.col("hour_of_day").cast("string"), 2, "0")
+    return rollups.as_doubles(sums).select(
+        F.concat(iso_date("day"), F.lit(" "), label).alias("realdate"),
+        label.alias("hour"),
+        "borough",
+        *rollups.SUM_COLUMNS,
+    )
+
+
+BOROUGH_HOURLY_SQL = "WITH " + trip_sql.SIGNED_TRIPS + "," + _ZONES_CTE + f"""
+SELECT strftime(date_trunc('hour', dropoff_ts), '%Y-%m-%d %H') AS realdate,
+       strftime(date_trunc('hour', dropoff_ts), '%H') AS hour, z.borough, {trip_sql.NET_MEASURES}
+FROM range_trips t LEFT JOIN zones z ON CAST(z.location_id AS VARCHAR) = t.startlocation
+GROUP BY date_trunc('hour', dropoff_ts), z.borough"""

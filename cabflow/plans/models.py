@@ -266,3 +266,16 @@ def zone_scores(steps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_steps"),
         F.count(ape).alias("n_scored"),
     )
+
+
+def zone_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start zone: RMSE and MAPE of the shared demand forest on the test days in the span."""
+    scored = zone_forest(spark, folder)
+    diff = F.col("prediction") - F.col("actual")
+    ape = evaluate.percentage_error(F.col("actual"), F.col("prediction"))
+    return scored.groupBy("startlocation").agg(
+        F.round(F.sqrt(F.avg(diff * diff)), evaluate.METRIC_DECIMALS).alias("rmse"),
+        F.round(F.avg(ape), evaluate.METRIC_DECIMALS).alias("mape"),
+        F.count(F.lit(1)).alias("n_steps"),
+        F.count(ape).alias("n_scored"),
+    )
