@@ -52,6 +52,7 @@ def fit_series(
     max_q: int = 2,
     horizon: int = 1,
     partitions: int = None,
+    carry=(),
 ) -> DataFrame:
     """Fit an automatically ordered ARIMA to each row's series and forecast it.
 
@@ -60,15 +61,17 @@ def fit_series(
     ``forecast`` array of ``horizon`` values. Rows are hash-partitioned by key
     over ``partitions`` tasks (default: four times the default parallelism); one
     series is one row, so a hot key cannot make a task larger than one series.
+    Columns named in ``carry`` travel with their series to the output, so
+    nothing needs to be joined back after the fit.
     """
     spark = series.sparkSession
     keys = list(keys)
     parts = partitions or max(1, 4 * spark.sparkContext.defaultParallelism)
-    key_fields = [series.schema[k] for k in keys]
-    schema = T.StructType(key_fields + MODEL_FIELDS)
+    passed = keys + [c for c in carry if c not in keys]
+    schema = T.StructType([series.schema[k] for k in passed] + MODEL_FIELDS)
     body = functools.partial(
         arima_model.fit_batches,
-        key_columns=keys,
+        key_columns=passed,
         values_column=values,
         max_p=max_p,
         max_d=max_d,
@@ -79,7 +82,7 @@ def fit_series(
     # exchange even when the input is already partitioned by key, and an
     # explicit partition count is never coalesced by adaptive execution, so
     # the series stay spread over ``parts`` tasks.
-    spread = series.select(*keys, values).repartition(parts, F.xxhash64(*keys))
+    spread = series.select(*passed, values).repartition(parts, F.xxhash64(*keys))
     return spread.mapInPandas(body, schema)
 
 

@@ -304,7 +304,11 @@ def fit_fixed(y, p, d, q, with_constant, horizon=1):
 
 
 def fit_batches(batches, key_columns, values_column, max_p, max_d, max_q, horizon):
-    """``mapInPandas`` body: each input row holds one whole series as an array."""
+    """``mapInPandas`` body: each input row holds one whole series as an array.
+
+    ``key_columns`` are copied to the output unchanged (keys and any columns
+    carried along with the series).
+    """
     import pandas as pd
 
     for pdf in batches:

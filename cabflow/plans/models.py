@@ -198,8 +198,18 @@ def arima_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arima_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit, forecast the horizon and score it: order, MAPE and counts in one row."""
-    scored, models = _arima_scored(spark, folder)
+    """Fit, forecast the horizon and score it: order, MAPE and counts in one row.
+
+    The model table (one row per series) feeds both the report and the
+    score, so it is checkpointed once in the shared folder instead of being
+    fitted twice.
+    """
+    checkpoint_root(spark)
+    models = _city_models(spark, folder).checkpoint(eager=True)
+    fc = arima.forecast_rows(models, ["series"], settings.TRAIN_CUTOFF)
+    actual = feature_table(spark, folder).select("ID", F.col(MODEL_LABEL).alias("actual"))
+    actual = actual.where(evaluate.in_horizon(settings.TRAIN_CUTOFF, settings.HORIZON))
+    scored = fc.join(actual, "ID", "inner")
     score = evaluate.mape(scored, "actual", "forecast", keys=["series"])
     return arima.model_summary(models, ["series"]).join(score, "series").select(
         "series", "p", "d", "q", "with_constant", "aic", "status", "mape", "n_scored", "n_horizon"
@@ -219,15 +229,15 @@ def zone_arima(spark: SparkSession, folder: str) -> DataFrame:
     train = dense.select(
         "startlocation", F.slice("values", 1, cutoff).alias("train_values"), F.slice("values", cutoff + 1, horizon).alias("actuals")
     )
-    models = arima.fit_series(
-        train.select("startlocation", F.col("train_values").alias("values")),
+    paired = arima.fit_series(
+        train.select("startlocation", "actuals", F.col("train_values").alias("values")),
         ["startlocation"],
         max_p=settings.MAX_P,
         max_d=settings.MAX_D,
         max_q=settings.MAX_Q,
         horizon=horizon,
+        carry=["actuals"],
     )
-    paired = models.join(train.select("startlocation", "actuals"), "startlocation")
     steps = paired.select(
         "startlocation", "p", "d", "q", "status", F.posexplode("forecast").alias("pos", "forecast"), "actuals"
     )
