@@ -210,8 +210,8 @@ def drop_literal_zero_trips(classified: DataFrame) -> DataFrame:
 
     A line is dropped only when its trimmed distance text is ``.00``, its
     passenger text is ``0`` or its total text is ``0``. Other spellings of zero
-    pass. This reproduces the text comparison of the original monthly job; the
-    numeric rule of :func:`drop_zero_trips` is the default.
+    pass. This text rule matches monthly outputs built by comparing the text;
+    the numeric rule of :func:`drop_zero_trips` is the default.
     """
     valid = keep_where(classified, F.col("reason").isNull())
     literal_zero = (

@@ -1,4 +1,4 @@
-"""DuckDB SQL of the trip-line rules, shared by the reference queries.
+"""DuckDB SQL of the trip-line rules, shared by the SQL statements of the queries.
 
 These common table expressions restate, in SQL over the ``trip_records``
 view, the validation, zero filter and signing of
