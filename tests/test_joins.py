@@ -1,0 +1,13 @@
+"""Dimensions are marked for broadcast only within the row limit."""
+
+from cabflow.operators.joins import sized_broadcast
+
+
+def _hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_small_dimension_is_broadcast_and_large_one_is_not(spark):
+    dim = spark.range(5)
+    assert _hinted(sized_broadcast(dim, max_rows=10))
+    assert not _hinted(sized_broadcast(dim, max_rows=4))
