@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .columns import read_tables, stored
+from .decontamination import decontaminate
 from .mixing import count_words, mix_sources
 from .pii import pseudonymize
 from .quality import fit_quality, held_out, score_quality
@@ -28,6 +29,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(sizes).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they come from."""
+    docs, items = read_tables(spark, folder, "documents", "benchmark")
+    marked = decontaminate(docs.select("doc_id", "text"), items, keep_text=False)
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by labels of rows that are not held out."""
     docs, labels = read_tables(spark, folder, "documents", "labels")
