@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from .columns import read_tables, stored
 from .decontamination import decontaminate
+from .embedding_index import near_vectors
+from .line_alignment import remove_repeated_passages
 from .mixing import count_words, mix_sources
 from .pii import pseudonymize
 from .quality import fit_quality, held_out, score_quality
@@ -38,6 +40,18 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    (docs,) = read_tables(spark, folder, "documents")
+    return remove_repeated_passages(docs.select("doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings of the same label."""
+    (vectors,) = read_tables(spark, folder, "embeddings")
+    return near_vectors(vectors)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, by labels of rows that are not held out."""
     docs, labels = read_tables(spark, folder, "documents", "labels")
