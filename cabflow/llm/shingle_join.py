@@ -25,6 +25,8 @@ SHINGLE = 5
 PERCENT = 80
 # The most common shingles are looked up last; so many are told apart (8 bytes each).
 COMMON_SHINGLES = 100_000
+# A bitmap of 2**24 bits (2 MB) tells most texts that are compared from the others.
+FILTER_BITS = 24
 # Texts in which common shingles are counted together.
 COUNTED_TOGETHER = 2000
 
@@ -143,7 +145,7 @@ def sketches(docs: DataFrame, width: int, percent: int, boundary: int) -> DataFr
 
 def small_links(nodes: DataFrame) -> DataFrame:
     """Links between small sets, by equal subsets: each set with one of the others' side."""
-    listed = nodes.where(F.size("subsets") > 0).select("node", F.explode("subsets").alias("s")).select("node", "s.key", "s.larger")
+    listed = nodes.where(F.size("subsets") > 0).select("node", F.explode("subsets").alias("s")).select("node", "s.key", "s.larger").distinct()
     sides = listed.groupBy("key").agg(F.min(F.expr("IF(larger, node, NULL)")).alias("large"), F.min(F.expr("IF(larger, NULL, node)")).alias("small"))
     return listed.join(sides.where("large IS NOT NULL AND small IS NOT NULL"), "key").select(F.col("node").alias("a"), F.expr("IF(larger, small, large)").alias("b")).where("a <> b")
 
@@ -152,13 +154,25 @@ def verified(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, width: int,
     """The pairs ``a``, ``b`` of set digests whose full sets are similar enough."""
     pairs = stored(pairs.distinct(), "shingle-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = sketched.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-
-    def full(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([s.view(np.int64) for _, words in pieces(texts, SPACED) for s in shingle_sets(words, width)], pa.list_(pa.int64()))]
-
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    sets = with_text_columns(texts.select("node", "text"), full, [T.StructField("items", T.ArrayType(T.LongType()))], drop=["text"])
+    chosen = stored(sketched.select("node", "doc_id").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "shingle-chosen")
+    # A bitmap of fixed size spares most other texts the shuffle; the join after it is exact.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS).cast("int")
+    marked = chosen.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[marked.column("word").to_numpy()] = marked.column("bits").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(1).to_numpy()
+            batch = batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1))
+            for first, words in pieces(batch.column(2), SPACED):
+                items = pa.array([s.view(np.int64) for s in shingle_sets(words, width)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(items)), items], names=["doc_id", "items"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", place.alias("place"), "text")
+    sets = texts.mapInArrow(full, f"doc_id {doc_id}, items array<long>").join(chosen, "doc_id").select("node", "items")
     left, right = sets.select(F.col("node").alias("a"), F.col("items").alias("x")), sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
     enough = 100 * both >= percent * (F.size("x") + F.size("y") - both)
@@ -176,13 +190,11 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
     """
     boundary = subset_boundary(percent)
     sketched = stored(sketches(docs, width, percent, boundary), "shingle-sketches")
-    nodes = sketched.where("node IS NOT NULL").dropDuplicates(["node"]).select("node", "n_shingles", "keys", "subsets")
-    nodes = stored(nodes, "shingle-nodes")
-    listed = nodes.select("node", F.col("n_shingles").alias("n"), F.posexplode("keys").alias("place", "key"))
-    shared = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1").select("key")
+    listed = sketched.select("node", F.col("n_shingles").alias("n"), F.posexplode("keys").alias("place", "key"))
+    shared = listed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("key")
     # Sets of sizes that can be linked lie in the same or in neighbouring bands.
     band = F.floor(F.log(F.col("n")) / float(np.log(100 / percent)))
-    lists = stored(listed.join(shared, "key").withColumn("band", band), "shingle-lists")
+    lists = stored(listed.join(shared, "key").distinct().withColumn("band", band), "shingle-lists")
 
     def fits(n: str, place: str, other_n: str, other_place: str):
         left = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
@@ -193,7 +205,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
     first = F.min(F.struct("node", "n", "place")).alias("first")
     heads = lists.groupBy("key", "band").agg(first).select("key", "band", F.col("first.node").alias("b"), F.col("first.n").alias("b_n"), F.col("first.place").alias("b_place"))
     stars = lists.join(heads, ["key", "band"]).where((F.col("node") != F.col("b")) & fits("n", "place", "b_n", "b_place")).select(F.col("node").alias("a"), "b")
-    links = stored(verified(stars, docs, sketched, width, percent).union(small_links(nodes)), "shingle-links")
+    links = stored(verified(stars, docs, sketched, width, percent).union(small_links(sketched)), "shingle-links")
 
     # Then all pairs of a list that are still in different components.
     groups = connected(links)
