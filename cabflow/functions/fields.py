@@ -8,15 +8,16 @@ a malformed value becomes a rejected line instead of a failed job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabflow.schemas import MONEY
+from cabflow.schemas import MEASURE
 
 # Characters stripped from both ends of a raw field: space and tab.
 FIELD_BLANKS = " \t"
 
-# Patterns of the field types, matched against the trimmed text.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Patterns of the field types, matched against the trimmed text. ``\z`` is the very
+# end, where ``$`` would also allow a line break behind the value.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -48,7 +49,7 @@ def is_integer_text(text) -> Column:
 def integer_value(text) -> Column:
     """The integer written in the text, or null when it is not an integer."""
     text = _col(text)
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def is_decimal_text(text) -> Column:
@@ -60,7 +61,7 @@ def is_decimal_text(text) -> Column:
     return F.coalesce(_col(text).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def decimal_value(text, dtype=MONEY) -> Column:
+def decimal_value(text, dtype=MEASURE) -> Column:
     """The decimal written in the text, or null when it is not a decimal."""
     text = _col(text)
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype))

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.fields import decimal_value, exact_timestamp, integer_value, strip_blanks
-from cabflow.schemas import MONEY, TRIP_FIELDS
-from cabflow.sources.trips import file_month
+from cabflow.schemas import MEASURE, MONEY, TRIP_FIELDS
+from cabflow.sources.trips import file_month, within_months
 
 HEADER_VENDOR = "VendorID"
 
@@ -61,10 +61,7 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
 
     The condition also refers to the parse step's task-id column, so the
     optimizer keeps the filter above the parse step instead of copying the
-    parsing expressions into it: every field is parsed once per line, and
-    after a redistribution of narrow input (see
-    :func:`cabflow.sources.trips.spread_lines`) the parsing stays in the
-    parallel tasks.
+    parsing expressions into it: every field is parsed once per line.
     """
     if PARSE_TASK in df.columns:
         condition = condition & (F.col(PARSE_TASK) >= 0)
@@ -126,7 +123,7 @@ def parse_trip_fields(lines: DataFrame) -> DataFrame:
         exact_timestamp("dropoff_text").alias("dropoff_value"),
         integer_value("passenger_text").alias("passenger_value"),
         decimal_value("distance_text").alias("distance_value"),
-        decimal_value("total_text", MONEY).alias("total_value"),
+        decimal_value("total_text").alias("total_value"),
     )
     empty_location = (
         F.col("startlocation").isNull()
@@ -171,17 +168,23 @@ def valid_trips(raw: DataFrame, first_month: str = None, last_month: str = None)
     """Typed trips of every valid line of ``raw``, repeats kept.
 
     With ``first_month`` and ``last_month``, only lines of files of that
-    month range are kept; the test runs beside the parsing, in the same
-    parallel tasks. A valid line has a pickup time, so it is never an
+    month range are read. A valid line has a pickup time, so it is never an
     all-null line; only the header test is applied before parsing, and the
     scan reads just the fields the caller uses.
     """
-    parsed = parse_trip_fields(raw.where(~is_header_line()))
     if first_month or last_month:
-        month = F.col("source_month")
-        in_range = month.between(F.lit(first_month or "0000-00"), F.lit(last_month or "9999-99"))
-        parsed = keep_where(parsed, F.coalesce(in_range, F.lit(False)))
-    return typed_trips(parsed)
+        raw = within_months(raw, first_month or "0000-00", last_month or "9999-99")
+    return typed_trips(parse_trip_fields(raw.where(~is_header_line())))
+
+
+def published(trips: DataFrame) -> DataFrame:
+    """Trips with the narrower types of published rows.
+
+    Counts become ``int``, distances and amounts ``decimal(12,2)``, rounded; a
+    value too large for its type is null. Sums are made before this step.
+    """
+    narrow = {"passenger_count": "int", "passengers": "int"} | dict.fromkeys(["trip_distance", "total_amount", "distance", "amount"], MONEY)
+    return trips.select(*(F.col(c).try_cast(narrow[c]).alias(c) if c in narrow else F.col(c) for c in trips.columns))
 
 
 def trip_rejects(raw: DataFrame) -> DataFrame:
@@ -237,7 +240,7 @@ def sign_trips(trips: DataFrame, keep=("source_month",)) -> DataFrame:
         "startlocation",
         "endlocation",
         F.col("total_amount").alias("amount"),
-        (s * F.col("passenger_count")).cast("int").alias("passengers"),
-        (F.col("trip_distance") * s).cast(MONEY).alias("distance"),
+        (s * F.col("passenger_count")).alias("passengers"),
+        (F.col("trip_distance") * s).cast(MEASURE).alias("distance"),
         s.cast("int").alias("trips"),
     )

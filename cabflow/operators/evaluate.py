@@ -9,11 +9,7 @@ series at once is one grouped pass.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import sized_broadcast
 
-# Error metrics are rounded to this many decimals, so that results do not
-# depend on the order in which partial sums were added.
-METRIC_DECIMALS = 9
 
 
 def split_by_id(df: DataFrame, cutoff: int) -> DataFrame:
@@ -53,7 +49,7 @@ def weekday_mean_forecast(df: DataFrame, cutoff: int, label: str = "no_of_trips"
         .where(F.col("day_of_week").isNotNull())
     )
     test = test_rows(df, cutoff)
-    return test.join(sized_broadcast(means), "day_of_week", "left").select(
+    return test.join(means, "day_of_week", "left").select(
         "ID", "date", "day_of_week", label, "prediction"
     )
 
@@ -71,7 +67,7 @@ def rmse(scored: DataFrame, actual: str, prediction: str, keys=()) -> DataFrame:
     both = scored.where(F.col(actual).isNotNull() & F.col(prediction).isNotNull())
     sq = F.pow(F.col(prediction) - F.col(actual), 2)
     return both.groupBy(*keys).agg(
-        F.round(F.sqrt(F.avg(sq)), METRIC_DECIMALS).alias("rmse"), F.count(F.lit(1)).alias("n")
+        F.sqrt(F.avg(sq)).alias("rmse"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -82,7 +78,7 @@ def mape(scored: DataFrame, actual: str, prediction: str, keys=()) -> DataFrame:
     """
     ape = percentage_error(F.col(actual), F.col(prediction))
     return scored.groupBy(*keys).agg(
-        F.round(F.avg(ape), METRIC_DECIMALS).alias("mape"),
+        F.avg(ape).alias("mape"),
         F.count(ape).alias("n_scored"),
         F.count(F.lit(1)).alias("n_horizon"),
     )

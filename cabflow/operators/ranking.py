@@ -9,7 +9,6 @@ bucket counts hold one row per bucket, which is what is broadcast.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import sized_broadcast
 
 
 def global_row_number(df: DataFrame, order: str, bucket: Column, name: str = "rank") -> DataFrame:
@@ -24,7 +23,7 @@ def global_row_number(df: DataFrame, order: str, bucket: Column, name: str = "ra
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(order)
-    offsets = sized_broadcast(offsets.withColumnRenamed("_bucket", "_offset_bucket"))
+    offsets = offsets.withColumnRenamed("_bucket", "_offset_bucket")
     numbered = with_bucket.join(offsets, with_bucket["_bucket"].eqNullSafe(offsets["_offset_bucket"])).withColumn(
         name, (F.row_number().over(within) + F.col("_offset")).cast("int")
     )

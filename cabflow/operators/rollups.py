@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.timekeys import date_id, iso_date
-from cabflow.schemas import MONEY
+from cabflow.schemas import MEASURE
 
 SUM_COLUMNS = ["amount", "passenger", "distance", "tripcount"]
 
@@ -208,8 +208,8 @@ def rollups_with_line_counts(parsed: DataFrame, sets: dict, noise: Column) -> Da
         F.col("dropoff_value").cast("date").alias("dropoff_day"),
         F.hour("dropoff_value").alias("hour_of_day"),
         F.when(kept, F.col("total_value")).alias("amount"),
-        F.when(kept, s * F.col("passenger_value")).cast("int").alias("passengers"),
-        F.when(kept, (F.col("distance_value") * s).cast(MONEY)).alias("distance"),
+        F.when(kept, s * F.col("passenger_value")).alias("passengers"),
+        F.when(kept, (F.col("distance_value") * s).cast(MEASURE)).alias("distance"),
         F.when(kept, s).cast("int").alias("trips"),
         valid.alias("is_valid"),
         kept.alias("is_kept"),

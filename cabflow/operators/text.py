@@ -24,7 +24,7 @@ def document_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
 def line_words(line) -> "F.Column":
     """Words of a line: split at single spaces after dropping trailing spaces."""
     line = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.rtrim(line)
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.timekeys import date_id, iso_date
 from cabflow.operators import enrich, rollups
-from cabflow.operators.joins import sized_broadcast
 from cabflow.plans import settings, trip_sql
 from cabflow.plans.demand import signed_trips_in_range
 from cabflow.sources.tables import read_table
@@ -118,7 +117,7 @@ SELECT {_DAILY_OUT}, {_CALENDAR_SQL} FROM daily"""
 def daily_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Daily demand with the day's weather; a day without a report gets nulls."""
     daily = rollups.as_doubles(rollups.daily_sums(signed_trips_in_range(spark, folder)))
-    weather = sized_broadcast(station_weather(spark, folder).select("obs_date", "temprature", "day", "rain", "snw"))
+    weather = station_weather(spark, folder).select("obs_date", "temprature", "day", "rain", "snw")
     joined = daily.join(weather, daily["day"] == weather["obs_date"], "left")
     return joined.select(
         iso_date(daily["day"]).alias("realdate"),
@@ -139,7 +138,7 @@ FROM daily LEFT JOIN weather w ON w.obs_date = daily.d"""
 def route_with_census(spark: SparkSession, folder: str) -> DataFrame:
     """Route demand with the start zone's borough, name, population and income."""
     route = rollups.route_demand(signed_trips_in_range(spark, folder))
-    z = sized_broadcast(
+    z = (
         zones(spark, folder).select(
             enrich.zone_key().alias("zone_key"), "borough", "zone_name", "population", "median_income"
         )
@@ -161,7 +160,7 @@ FROM route LEFT JOIN zones z ON CAST(z.location_id AS VARCHAR) = route.startloca
 
 
 def _borough_lookup(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    return sized_broadcast(
+    return (
         zones(spark, folder).select(
             enrich.zone_key().alias(f"{prefix}_key"), F.col("borough").alias(f"{prefix}_borough")
         )
@@ -228,7 +227,7 @@ GROUP BY zs.borough, ze.borough"""
 def hourly_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly demand with the weather of its drop-off day."""
     hourly = rollups.hourly_demand(signed_trips_in_range(spark, folder))
-    weather = sized_broadcast(station_weather(spark, folder).select("obs_date", "temprature", "day", "rain", "snw"))
+    weather = station_weather(spark, folder).select("obs_date", "temprature", "day", "rain", "snw")
     day = F.substring(hourly["realdate"], 1, 10).cast("date")
     joined = hourly.join(weather, day == weather["obs_date"], "left")
     return joined.select(
@@ -258,7 +257,7 @@ def weather_effect(spark: SparkSession, folder: str) -> DataFrame:
     weather = station_weather(spark, folder).select(
         "obs_date", enrich.weather_condition().alias("condition")
     ).where(F.col("condition").isNotNull())
-    joined = daily.join(sized_broadcast(weather), daily["day"] == weather["obs_date"], "inner")
+    joined = daily.join(weather, daily["day"] == weather["obs_date"], "inner")
     return joined.groupBy(F.dayofweek("day").cast("int").alias("day_of_week"), "condition").agg(
         F.count(F.lit(1)).alias("days"), F.avg("tripcount").alias("avg_trips")
     )

@@ -62,7 +62,7 @@ def baseline_row_errors(spark: SparkSession, folder: str) -> DataFrame:
         "ID",
         actual.alias("actual"),
         prediction.alias("prediction"),
-        F.round(evaluate.percentage_error(actual, prediction), evaluate.METRIC_DECIMALS).alias("ape"),
+        evaluate.percentage_error(actual, prediction).alias("ape"),
     )
 
 
@@ -117,8 +117,8 @@ def zone_mean_alignment(spark: SparkSession, folder: str) -> DataFrame:
     per_zone = dense.select("startlocation", "values", "n", forecast.alias("forecast"))
     return per_zone.select(
         "startlocation",
-        F.round(F.sqrt(sq / n_steps), evaluate.METRIC_DECIMALS).alias("rmse"),
-        F.round(F.when(F.size(nonzero) > 0, ape_sum / F.size(nonzero)), evaluate.METRIC_DECIMALS).alias("mape"),
+        F.sqrt(sq / n_steps).alias("rmse"),
+        F.when(F.size(nonzero) > 0, ape_sum / F.size(nonzero)).alias("mape"),
         n_steps.cast("bigint").alias("n_steps"),
         F.size(nonzero).cast("bigint").alias("n_scored"),
     )
@@ -163,7 +163,7 @@ def feature_table_problems(spark: SparkSession, folder: str) -> DataFrame:
     dup_ids = df.where(F.col("ID").isNotNull()).groupBy("ID").agg(F.count(F.lit(1)).alias("copies"))
     dup_ids = dup_ids.where(F.col("copies") > 1).select("ID", F.lit(True).alias("duplicate"))
     checked = ranked.join(dup_ids, "ID", "left")
-    expected_id = date_id(F.to_date("date"))
+    expected_id = date_id(F.try_to_date("date"))
     null_feature = F.lit(False)
     for c in MODEL_FEATURES:
         null_feature = null_feature | F.col(c).isNull()

@@ -15,23 +15,26 @@ from pyspark.sql import types as T
 from cabflow.functions.calendar import calendar_columns
 from cabflow.functions.timekeys import date_id, iso_date
 from cabflow.operators import cleaning, profiling, rollups
-from cabflow.operators.joins import sized_broadcast
 from cabflow.plans import settings, trip_sql
 from cabflow.plans.demand import signed_trips_in_range
 from cabflow.plans.enrichment import _CALENDAR_SQL, _WEATHER_CTE, station_weather
 from cabflow.schemas import FEATURE_COLUMNS
 from cabflow.session import run_folder
 from cabflow.sources.features import read_feature_csv
-from cabflow.sources.trips import file_month, month_range, read_trip_table, spread_lines
+from cabflow.sources.trips import file_month, month_range, read_trip_table
 
 
-def _replace_partitions(df: DataFrame, path: str, partition: str, compact: bool = False) -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
+def _replace_partitions(df: DataFrame, path: str, partition: str, values, compact: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition``, replacing all partitions in ``values``.
 
-    ``compact`` gathers each partition value into one task first, so an
-    aggregated table gets one file per value instead of one per shuffle
-    partition; tables that grow with the lines keep their parallel layout.
+    Only partitions that get rows are replaced, so each value also gets a
+    marker, a row of nulls, which readers leave out: a month redelivered
+    without any kept line then loses its old rows. ``compact`` gathers each
+    partition value into one task first, so an aggregated table gets one file
+    per value; tables that grow with the lines keep their parallel layout.
     """
+    markers = df.sparkSession.createDataFrame([(v,) for v in values], f"{partition} string")
+    df = df.unionByName(markers, allowMissingColumns=True)
     if compact:
         df = df.repartition(partition)
     (
@@ -42,6 +45,11 @@ def _replace_partitions(df: DataFrame, path: str, partition: str, compact: bool
     )
 
 
+def _write_coverage(coverage: DataFrame, path: str) -> None:
+    """Write the month coverage by month; other months of the table stay."""
+    coverage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+
+
 def _merged(sums: DataFrame, keys) -> DataFrame:
     """Add per-file exact sums up per key, then cast to the published types."""
     return rollups.as_doubles(
@@ -56,19 +64,19 @@ def _merged(sums: DataFrame, keys) -> DataFrame:
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     """The daily rollup table, one row per pickup date across all files."""
-    merged = _merged(spark.read.parquet(path), ["day"])
+    merged = _merged(spark.read.parquet(path).where("day IS NOT NULL"), ["day"])
     return merged.select(iso_date("day").alias("realdate"), date_id("day").alias("date"), *rollups.SUM_COLUMNS)
 
 
 def read_route_table(spark: SparkSession, path: str) -> DataFrame:
-    merged = _merged(spark.read.parquet(path), ["day", "startlocation", "endlocation"])
+    merged = _merged(spark.read.parquet(path).where("day IS NOT NULL"), ["day", "startlocation", "endlocation"])
     return merged.select(
         iso_date("day").alias("realdate"), date_id("day").alias("date"), *rollups.SUM_COLUMNS, "startlocation", "endlocation"
     )
 
 
 def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
-    merged = _merged(spark.read.parquet(path), ["day", "hour_of_day"])
+    merged = _merged(spark.read.parquet(path).where("day IS NOT NULL"), ["day", "hour_of_day"])
     label = F.lpad(F.col("hour_of_day").cast("string"), 2, "0")
     return merged.select(
         F.concat(iso_date("day"), F.lit(" "), label).alias("realdate"),
@@ -92,36 +100,33 @@ def monthly_rollups(spark: SparkSession, raw: DataFrame, out: str, first: str, l
     one filter writes the rejected lines. Returns the daily table, one row
     per pickup date even when late lines put a date in two files.
     """
-    names = [f"trips_{m}.csv" for m in month_range(first, last)]
+    months = month_range(first, last)
+    names = [f"trips_{m}.csv" for m in months]
     noise = cleaning.is_header_line() | cleaning.is_null_line()
-    # The noise flag reads every field; computed before the lines are spread,
-    # only the parsed fields and the flag travel.
-    lines = spread_lines(
-        raw.where(F.col("source_file").isin(*names)).select(*cleaning.PARSED_FIELDS, noise.alias("noise"))
-    )
+    lines = raw.where(F.col("source_file").isin(*names)).select(*cleaning.PARSED_FIELDS, noise.alias("noise"))
     by_file = {name: ["source_month"] + keys for name, keys in rollups.ROLLUP_KEYS.items()}
     parsed = cleaning.parse_trip_fields(lines)
     sums = rollups.rollups_with_line_counts(parsed, by_file, F.col("noise"))
     sums = sums.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = sums.where(F.col("rollup") == "files").select("source_file", "lines", "valid_lines")
-        profiling.coverage_from_counts(spark, counts, first, last).write.mode("overwrite").parquet(f"{out}/coverage")
+        _write_coverage(profiling.coverage_from_counts(spark, counts, first, last), f"{out}/coverage")
         for rollup, keys in by_file.items():
             table = rollups.rollup_table(sums, rollup, keys).withColumnRenamed("dropoff_day", "day")
-            _replace_partitions(table, f"{out}/{rollup}", "source_month", compact=True)
+            _replace_partitions(table, f"{out}/{rollup}", "source_month", months, compact=True)
     finally:
         sums.unpersist()
     rejects = cleaning.keep_where(
         cleaning.parse_trip_fields(lines.where(~F.col("noise"))), F.col("reason").isNotNull()
     ).select("source_file", "reason", "vendor_id", "pickup_ts", "passenger_count", "total_amount")
-    _replace_partitions(rejects, f"{out}/quarantine", "source_file")
+    _replace_partitions(rejects, f"{out}/quarantine", "source_file", names)
     return read_daily_table(spark, f"{out}/daily")
 
 
 def monthly_rollup_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monthly rollup job over the trip table into a fresh shared folder."""
     out = run_folder(spark, "monthly-rollups")
-    raw = read_trip_table(spark, folder, spread=False)
+    raw = read_trip_table(spark, folder)
     return monthly_rollups(spark, raw, out, settings.FIRST_MONTH, settings.LAST_MONTH)
 
 
@@ -130,25 +135,26 @@ def ingest(spark: SparkSession, raw: DataFrame, out: str, first: str, last: str)
 
     Writes ``trips`` (typed, by source month, replacing only the months
     written), ``quarantine`` (rejected lines and reasons, by file) and
-    ``missing_months`` (months of the range without a file). Nothing the
+    ``coverage`` (months of the range, and whether each had a file). Nothing the
     size of the input is kept between steps: the trips and the rejects each
     take one pass, and the month coverage needs only a count of lines per
     file plus the valid lines counted in the trips just written. Returns the
     typed trips as written.
     """
-    names = [f"trips_{m}.csv" for m in month_range(first, last)]
+    months = month_range(first, last)
+    names = [f"trips_{m}.csv" for m in months]
     lines = raw.where(F.col("source_file").isin(*names))
-    _replace_partitions(cleaning.valid_trips(lines), f"{out}/trips", "source_month")
+    _replace_partitions(cleaning.published(cleaning.valid_trips(lines)), f"{out}/trips", "source_month", months)
     rejects = cleaning.trip_rejects(lines)
-    _replace_partitions(rejects, f"{out}/quarantine", "source_file")
-    trips = spark.read.parquet(f"{out}/trips")
+    _replace_partitions(rejects, f"{out}/quarantine", "source_file", names)
+    trips = spark.read.parquet(f"{out}/trips").where("pickup_ts IS NOT NULL")
     valid = trips.groupBy("source_month").agg(F.count(F.lit(1)).alias("valid_lines"))
     per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
     counts = per_file.join(valid, file_month("source_file") == valid["source_month"], "left").select(
         "source_file", "lines", F.coalesce(F.col("valid_lines"), F.lit(0)).alias("valid_lines")
     )
     coverage = profiling.coverage_from_counts(spark, counts, first, last)
-    coverage.where(~F.col("file_present")).select("month").write.mode("overwrite").parquet(f"{out}/missing_months")
+    _write_coverage(coverage, f"{out}/coverage")
     return trips.select(*cleaning.TYPED_TRIP_COLUMNS)
 
 
@@ -255,7 +261,8 @@ def upsert_daily(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     ))
     per_file = cleaning.sign_trips(kept, keep=("source_file",))
     sums = per_file.groupBy("source_file", rollups.pickup_date().alias("day")).agg(*rollups.net_sums())
-    _replace_partitions(sums, table, "source_file", compact=True)
+    files = [name for (name,) in raw.select("source_file").distinct().collect()]
+    _replace_partitions(sums, table, "source_file", files, compact=True)
     return read_daily_table(spark, table)
 
 
@@ -287,7 +294,7 @@ def feature_table(spark: SparkSession, signed: DataFrame, weather: DataFrame, fi
     in_span = F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     daily = rollups.daily_sums(signed).where(in_span)
     joined = days.join(F.broadcast(daily), "day", "left")
-    w = sized_broadcast(weather.select(F.col("obs_date").alias("day"), "temprature", F.col("day").alias("wday"), "rain", "snw"))
+    w = weather.select(F.col("obs_date").alias("day"), "temprature", F.col("day").alias("wday"), "rain", "snw")
     joined = joined.join(w, "day", "left")
     zero = F.lit(0.0)
     out = joined.select(

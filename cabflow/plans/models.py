@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.calendar import calendar_columns
 from cabflow.operators import arima, evaluate, regression, rollups, series
-from cabflow.operators.joins import sized_broadcast
 from cabflow.plans import settings
 from cabflow.plans.demand import signed_trips_in_range
 from cabflow.plans.enrichment import station_weather
@@ -80,8 +79,8 @@ def _forest_summary(scored: DataFrame) -> DataFrame:
         evaluate.in_horizon(settings.TRAIN_CUTOFF, settings.HORIZON), evaluate.percentage_error(actual, prediction)
     )
     return scored.agg(
-        F.round(F.sqrt(F.avg(sq)), evaluate.METRIC_DECIMALS).alias("rmse"),
-        F.round(F.avg(ape), evaluate.METRIC_DECIMALS).alias("mape"),
+        F.sqrt(F.avg(sq)).alias("rmse"),
+        F.avg(ape).alias("mape"),
         F.count(ape).alias("n_scored"),
         F.count(sq).alias("n_test"),
     )
@@ -114,7 +113,7 @@ def zone_forest(spark: SparkSession, folder: str) -> DataFrame:
     sums = rollups.zone_daily_sums(signed_trips_in_range(spark, folder))
     dense = series.dense_series(sums, settings.SPAN_FIRST_DAY, settings.SPAN_LAST_DAY)
     long = series.long_series(dense, settings.SPAN_FIRST_DAY)
-    weather = sized_broadcast(
+    weather = (
         station_weather(spark, folder).select(F.col("obs_date").alias("day"), "temprature", "rain", "snw")
     )
     rows = long.join(weather, "day", "left").select("*", *calendar_columns("day"))
@@ -127,7 +126,7 @@ def zone_forest(spark: SparkSession, folder: str) -> DataFrame:
     training = rows.where(F.col("ID") <= cutoff)
     levels = training.groupBy("startlocation").agg(F.avg("value").alias("zone_level"))
     fills = training.agg(F.avg("temprature").alias("t"), F.avg("rain").alias("r"), F.avg("snw").alias("s")).first()
-    rows = rows.join(sized_broadcast(levels), "startlocation").fillna(
+    rows = rows.join(levels, "startlocation").fillna(
         {"temprature": fills["t"] or 0.0, "rain": round(fills["r"] or 0.0), "snw": round(fills["s"] or 0.0)}
     )
     features = MODEL_FEATURES + ["zone_level"]
@@ -271,8 +270,8 @@ def zone_scores(steps: DataFrame) -> DataFrame:
     diff = F.col("forecast") - F.col("actual")
     ape = evaluate.percentage_error(F.col("actual"), F.col("forecast"))
     return steps.groupBy("startlocation", "p", "d", "q", "status").agg(
-        F.round(F.sqrt(F.avg(diff * diff)), evaluate.METRIC_DECIMALS).alias("rmse"),
-        F.round(F.avg(ape), evaluate.METRIC_DECIMALS).alias("mape"),
+        F.sqrt(F.avg(diff * diff)).alias("rmse"),
+        F.avg(ape).alias("mape"),
         F.count(F.lit(1)).alias("n_steps"),
         F.count(ape).alias("n_scored"),
     )
@@ -284,8 +283,8 @@ def zone_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     diff = F.col("prediction") - F.col("actual")
     ape = evaluate.percentage_error(F.col("actual"), F.col("prediction"))
     return scored.groupBy("startlocation").agg(
-        F.round(F.sqrt(F.avg(diff * diff)), evaluate.METRIC_DECIMALS).alias("rmse"),
-        F.round(F.avg(ape), evaluate.METRIC_DECIMALS).alias("mape"),
+        F.sqrt(F.avg(diff * diff)).alias("rmse"),
+        F.avg(ape).alias("mape"),
         F.count(F.lit(1)).alias("n_steps"),
         F.count(ape).alias("n_scored"),
     )

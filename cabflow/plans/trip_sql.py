@@ -32,11 +32,11 @@ typed_lines AS (
     CASE WHEN regexp_full_match(dropoff_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
          THEN try_strptime(dropoff_text, '%Y-%m-%d %H:%M:%S') END AS dropoff_value,
     CASE WHEN regexp_full_match(passenger_text, '[+-]?[0-9]+')
-         THEN try_cast(passenger_text AS INTEGER) END AS passenger_value,
+         THEN try_cast(passenger_text AS BIGINT) END AS passenger_value,
     CASE WHEN regexp_full_match(distance_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN try_cast(distance_text AS DECIMAL(12,2)) END AS distance_value,
+         THEN try_cast(distance_text AS DECIMAL(30,10)) END AS distance_value,
     CASE WHEN regexp_full_match(total_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN try_cast(total_text AS DECIMAL(12,2)) END AS total_value
+         THEN try_cast(total_text AS DECIMAL(30,10)) END AS total_value
   FROM parsed_lines
 ),
 classified_lines AS (
@@ -67,8 +67,8 @@ SIGNED_TRIPS = VALID_TRIPS + r""",
 signed_trips AS (
   SELECT source_month, pickup_ts, dropoff_ts, startlocation, endlocation,
          total_amount AS amount,
-         CAST((CASE WHEN total_amount < 0 THEN -1 ELSE 1 END) * passenger_count AS INTEGER) AS passengers,
-         CAST((CASE WHEN total_amount < 0 THEN -1 ELSE 1 END) * trip_distance AS DECIMAL(12,2)) AS distance,
+         CAST((CASE WHEN total_amount < 0 THEN -1 ELSE 1 END) * passenger_count AS BIGINT) AS passengers,
+         CAST((CASE WHEN total_amount < 0 THEN -1 ELSE 1 END) * trip_distance AS DECIMAL(30,10)) AS distance,
          CASE WHEN total_amount < 0 THEN -1 ELSE 1 END AS trips
   FROM valid_trips
   WHERE passenger_count <> 0 AND trip_distance <> 0 AND total_amount <> 0

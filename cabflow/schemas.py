@@ -34,6 +34,9 @@ TRIP_CSV_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType(), True) for name in TRIP_FIELDS]
 )
 
+# Distances and amounts as they are read and summed: no delivered digit is lost.
+MEASURE = T.DecimalType(30, 10)
+# The same values in published trip rows.
 MONEY = T.DecimalType(12, 2)
 
 # Measures of every demand rollup, in output order.

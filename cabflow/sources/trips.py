@@ -6,6 +6,7 @@ every field as text; validation and casting happen in
 :mod:`cabflow.operators.cleaning`.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,14 @@ def month_range(first: str, last: str) -> list:
     return months
 
 
-def within_months(lines: DataFrame, first: str, last: str) -> DataFrame:
-    """Lines whose file month lies in ``first..last``; a plain range filter."""
-    month = file_month()
-    return lines.where(month.between(F.lit(first), F.lit(last)))
+def within_months(lines: DataFrame, first: str, last: str, prefix: str = "trips") -> DataFrame:
+    """Lines of the files ``<prefix>_yyyy-MM.csv`` of the months ``first..last``.
+
+    The test on the file name itself reaches the scan, which then skips the
+    row groups of other months.
+    """
+    name = F.col("source_file")
+    return lines.where(name.between(f"{prefix}_{first}.csv", f"{prefix}_{last}.csv") & file_month().isNotNull())
 
 
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,44 +50,26 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path)
 
 
-def spread_lines(lines: DataFrame, min_partitions: int = None) -> DataFrame:
-    """Spread a narrow scan over every task slot before lines are parsed.
-
-    A file written as one row group is read by one task, and parsing every
-    field of every line is the costly part of each trip job. When the scan
-    yields fewer partitions than ``min_partitions`` (default: twice the
-    default parallelism), the lines are redistributed round-robin; the
-    parsing step (see :func:`cabflow.operators.cleaning.parse_trip_fields`)
-    then runs above the redistribution, in parallel. Wide inputs, such as a
-    large table of many files, are returned unchanged and keep the plain
-    scan-parse-aggregate plan with no extra shuffle.
-    """
-    spark = lines.sparkSession
-    target = min_partitions or 2 * spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target)
-
-
-def read_trip_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
-    """The ``trip_records`` table of ``folder``, spread when its scan is narrow."""
-    lines = read_trip_lines(spark, table_path(folder, "trip_records"))
-    return spread_lines(lines) if spread else lines
+def read_trip_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``trip_records`` table of ``folder``."""
+    return read_trip_lines(spark, table_path(folder, "trip_records"))
 
 
 def read_monthly_trip_csvs(
-    spark: SparkSession, folder: str, first: str, last: str, prefix: str = "trips", quote: str = '"'
+    spark: SparkSession, folder: str, first: str, last: str, prefix: str = "trips", quote: str = None
 ) -> DataFrame:
     """Read the monthly CSV files ``<prefix>_yyyy-MM.csv`` of a month range.
 
     A month may be one file or a folder of part files of that name. One brace
     glob covers the range, so a month that was never delivered is skipped
-    rather than failing the job (the coverage report names it). Fields are
+    rather than failing the job (the coverage report names it); without any
+    file of the range there are no rows. Fields are
     kept untrimmed, surplus fields are ignored and short lines get nulls.
     Header lines stay rows and are removed by the cleaning step, as in the
-    table layout; empty lines are skipped by the reader. A field with nothing
-    between its commas is null and a quoted empty field (``""``) is empty
-    text. Pass ``quote=None`` to split on every comma, quotes included.
+    table layout; empty lines are skipped by the reader. Lines split at every
+    comma, so a stray quote stays inside its field. For files with quoted
+    fields pass ``quote='"'``; a quoted empty field (``""``) is then empty
+    text, while a field with nothing between its commas is null.
     """
     months = month_range(first, last)
     pattern = f"{folder.rstrip('/')}/{prefix}_{{{','.join(months)}}}.csv"
@@ -95,7 +82,12 @@ def read_monthly_trip_csvs(
         .option("quote", quote if quote else "\u0000")
         .option("nullValue", "\u0001")
     )
-    lines = reader.csv(pattern)
+    try:
+        lines = reader.csv(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RAW_TRIP_SCHEMA)
     name_pattern = prefix + r"_[0-9]{4}-[0-9]{2}\.csv"
     name = F.regexp_extract(F.col("_metadata.file_path"), f"({name_pattern})(/[^/]*)?$", 1)
     return lines.select(name.alias("source_file"), *TRIP_FIELDS)

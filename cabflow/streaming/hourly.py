@@ -26,6 +26,7 @@ from cabflow.operators import cleaning, rollups
 from cabflow.plans import trip_sql
 from cabflow.schemas import RAW_TRIP_SCHEMA
 from cabflow.session import run_folder
+from cabflow.sources.tables import table_path
 
 
 def stream_trip_lines(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = None) -> DataFrame:
@@ -133,7 +134,7 @@ def read_hourly_stream_table(spark: SparkSession, table: str, snapshots: str = N
 def hourly_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the trip-line table of ``folder`` into a fresh hourly table and read it."""
     out = run_folder(spark, "hourly-stream")
-    lines = stream_trip_lines(spark, folder, file_glob="trip_records.parquet")
+    lines = stream_trip_lines(spark, table_path(folder, "trip_records"))
     query = start_hourly_stream(lines, f"{out}/hourly", f"{out}/checkpoint")
     query.awaitTermination()
     return read_hourly_stream_table(spark, f"{out}/hourly")

@@ -14,7 +14,9 @@ def _initial_plan(df):
 
 def test_daily_rollup_has_one_shuffle_and_no_python(spark, small):
     plan = _plan(demand.daily_demand(spark, small))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning" in plan
+    pushed = plan[plan.index("PushedFilters: ") :].split("\n")[0]
+    assert "GreaterThanOrEqual(source_file,trips_2016-07.csv)" in pushed
     assert "Python" not in plan and "ArrowEvalPython" not in plan
     assert "partial_sum" in plan
 
