@@ -141,8 +141,9 @@ def remove_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> Dat
     removed = stored(removed.groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_list("_removed"))).alias("_removed")), "removed-lines")
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_removed", i)), "\n")
+    # The removed lines grow with the texts, so they are never broadcast.
     return (
-        docs.join(removed, row == F.col("_row"), "left")
+        docs.join(removed.hint("merge"), row == F.col("_row"), "left")
         .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
         .withColumn("text", F.when(F.size("_removed") > 0, kept).otherwise(F.col("text")))
         .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
