@@ -27,6 +27,8 @@ PERCENT = 80
 COMMON_SHINGLES = 100_000
 # A bitmap of 2**24 bits (2 MB) tells most texts that are compared from the others.
 FILTER_BITS = 24
+# Times that each set is compared with one other of its list before all open pairs are.
+STAR_ROUNDS = 2
 # Texts in which common shingles are counted together.
 COUNTED_TOGETHER = 2000
 
@@ -201,16 +203,18 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
         sizes = (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & (F.greatest(n, other_n) > boundary)
         return sizes & ((100 + percent) * left >= percent * (F.col(n) + F.col(other_n)))
 
-    # First each set with one of its list, band by band; most groups become one component by that.
-    first = F.min(F.struct("node", "n", "place")).alias("first")
-    heads = lists.groupBy("key", "band").agg(first).select("key", "band", F.col("first.node").alias("b"), F.col("first.n").alias("b_n"), F.col("first.place").alias("b_place"))
-    stars = lists.join(heads, ["key", "band"]).where((F.col("node") != F.col("b")) & fits("n", "place", "b_n", "b_place")).select(F.col("node").alias("a"), "b")
-    links = stored(verified(stars, docs, sketched, width, percent).union(small_links(sketched)), "shingle-links")
+    # First each set with one of its list, band by band, and again with another one: that makes most groups one component.
+    links = stored(small_links(sketched), "shingle-links")
+    grouped = lists.withColumn("component", F.col("node"))
+    for attempt in range(STAR_ROUNDS):
+        first = F.min(F.struct(F.xxhash64(F.lit(attempt), "node").alias("order"), "node", "n", "place", "component")).alias("first")
+        heads = grouped.groupBy("key", "band").agg(first).select("key", "band", *(F.col(f"first.{c}").alias(f"b_{c}") for c in ("node", "n", "place", "component")))
+        stars = grouped.join(heads, ["key", "band"]).where((F.col("component") != F.col("b_component")) & fits("n", "place", "b_n", "b_place"))
+        found = verified(stars.select(F.least("node", "b_node").alias("a"), F.greatest("node", "b_node").alias("b")), docs, sketched, width, percent)
+        links = stored(links.union(found), "shingle-links")
+        grouped = stored(lists.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle-groups")
 
     # Then all pairs of a list that are still in different components.
-    groups = connected(links)
-    grouped = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    grouped = stored(grouped, "shingle-groups")
     of_key = grouped.select("key", "band", "component").distinct()
     other = of_key.select("key", F.col("band").alias("other_band"), F.col("component").alias("other_component"))
     meeting = of_key.join(other, "key").where("component < other_component AND abs(band - other_band) <= 1")

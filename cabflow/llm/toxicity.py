@@ -58,12 +58,12 @@ def grade(features: list[np.ndarray], toxic: np.ndarray, grades: int = 3) -> np.
 def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, most_features: int = 1000, steps: int = 150, penalty: float = 0.0005) -> OrdinalModel:
     """Maximum likelihood with a ridge penalty, by gradient steps of adapted size.
 
-    The ``most_features`` features whose share differs most between grade 0
-    and the rest take part. A grade without rows keeps a threshold beyond its neighbours.
+    The features whose share differs most between grade 0 and the rest take
+    part: at most ``most_features``, and no more than toxic texts, but for 50. A grade without rows keeps a threshold beyond its neighbours.
     """
     odds, counts = _log_odds(features, grades > 0)
     worth = np.where(counts.sum(0) >= 3, np.abs(odds) * np.sqrt(counts.sum(0)), 0)
-    used = np.argsort(-worth, kind="stable")[:most_features]
+    used = np.argsort(-worth, kind="stable")[: min(most_features, max(50, int((grades > 0).sum())))]
     used = used[worth[used] > 0]
     place = np.full(1 << FEATURE_BITS, -1)
     place[used] = np.arange(len(used))
