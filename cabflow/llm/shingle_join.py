@@ -13,7 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,14 +23,12 @@ from .tokens import SPACED, Words, mix, pieces, windows
 
 SHINGLE = 5
 PERCENT = 80
-# The most common shingles are looked up last; so many are told apart (8 bytes each).
-COMMON_SHINGLES = 100_000
+# Shingles are counted in so many buckets (4 MB); those of full buckets are looked up last.
+BUCKET_BITS = 20
 # A bitmap of 2**24 bits (2 MB) tells most texts that are compared from the others.
 FILTER_BITS = 24
 # Times that each set is compared with one other of its list before all open pairs are.
 STAR_ROUNDS = 2
-# Texts in which common shingles are counted together.
-COUNTED_TOGETHER = 2000
 
 
 def needed_overlap(a: int, b: int, percent: int = PERCENT) -> int:
@@ -69,54 +67,57 @@ def shingle_sets(words: Words, width: int = SHINGLE) -> list[np.ndarray]:
     return sets
 
 
-def common_shingles(docs: DataFrame, width: int, most: int = COMMON_SHINGLES) -> np.ndarray:
-    """The shingles found most often, rarest first.
+def bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all texts fall in each bucket of hashes.
 
-    They are counted in runs of texts, over all texts; those that a run has
-    once are left out there. Only the order in which shingles are looked up depends on it.
+    A shingle of many texts fills its bucket well beyond the others. Only the
+    order in which shingles are looked up depends on it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(values[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], names=["key", "n"])
-
-        sets = []
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
             for _, words in pieces(batch.column(0), SPACED):
-                sets += shingle_sets(words, width)
-                if len(sets) >= COUNTED_TOGETHER:
-                    yield counted(sets)
-                    sets = []
-        if sets:
-            yield counted(sets)
+                np.add.at(counts, buckets(np.concatenate(shingle_sets(words, width))), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["bucket", "n"])
+
+    found = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
 
-    found = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.col("n").desc(), "key").limit(most).toArrow()
-    return top.column("key").to_numpy().view(np.uint64)[np.lexsort((top.column("key").to_numpy(), top.column("n").to_numpy()))]
+def buckets(values: np.ndarray) -> np.ndarray:
+    """Bucket of each shingle hash."""
+    return (values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def parities(values: np.ndarray) -> np.ndarray:
+    """A bitmap of about one bit per element, each element flipping one bit.
+
+    Two bitmaps differ in at most as many bits as their sets differ in elements.
+    """
+    size = max(64, 1 << max(len(values) - 1, 0).bit_length())
+    odd = np.bincount((values & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
 def sketches(docs: DataFrame, width: int, percent: int, boundary: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``node`` (digest of the set), ``keys`` and ``subsets``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``node`` (digest of the set), ``parity``, ``keys`` and ``subsets``.
 
     ``keys`` are the rarest shingles: linked sets share one of them. ``subsets``
     (``key`` and ``larger``) are those of a small set, for each size that a partner can have.
     """
-    common = common_shingles(docs, width)
-    by_hash = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[by_hash], by_hash.astype(np.int32)))
+    ranks = np.unique(bucket_counts(docs, width), return_inverse=True)[1].astype(np.int32)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def rarest(values: np.ndarray, ranks_of: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        known, ranks = ranks_of
+    def rarest(values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         n = len(values)
         if n == 0 or partner_sizes(n, percent)[-1] <= boundary:
             return values[:0]
         most = n - partner_sizes(n, percent)[0] + 1
-        if len(known):
-            at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-            rank = np.where(known[at] == values, ranks[at] + 1, 0)
-            values = values[np.argsort(rank, kind="stable")]
-        return values[:most]
+        return values[np.argsort(ranks[buckets(values)], kind="stable")][:most]
 
     def subsets(values: np.ndarray) -> list[dict]:
         n, out = len(values), []
@@ -132,16 +133,16 @@ def sketches(docs: DataFrame, width: int, percent: int, boundary: int) -> DataFr
 
     def sketch(texts: pa.Array) -> list[pa.Array]:
         sets = [s for _, words in pieces(texts, SPACED) for s in shingle_sets(words, width)]
-        ranks_of = shared.value
         digests = np.array([mix(mix(s ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(s)))[0] for s in sets], np.uint64)
         return [
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array(digests.view(np.int64), mask=np.array([len(s) == 0 for s in sets])),
-            pa.array([rarest(s, ranks_of).view(np.int64) for s in sets], pa.list_(pa.int64())),
+            pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
+            pa.array([rarest(s, shared.value).view(np.int64) for s in sets], pa.list_(pa.int64())),
             pa.array([subsets(s) for s in sets], pa.list_(pa.struct([("key", pa.int64()), ("larger", pa.bool_())]))),
         ]
 
-    fields = T.StructType.fromDDL("n_shingles long, node long, keys array<long>, subsets array<struct<key: long, larger: boolean>>").fields
+    fields = T.StructType.fromDDL("n_shingles long, node long, parity array<long>, keys array<long>, subsets array<struct<key: long, larger: boolean>>").fields
     return with_text_columns(docs.select("doc_id", "text"), sketch, fields, drop=["text"])
 
 
@@ -152,11 +153,26 @@ def small_links(nodes: DataFrame) -> DataFrame:
     return listed.join(sides.where("large IS NOT NULL AND small IS NOT NULL"), "key").select(F.col("node").alias("a"), F.expr("IF(larger, small, large)").alias("b")).where("a <> b")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of set digests whose full sets are similar enough."""
-    pairs = stored(pairs.distinct(), "shingle-pairs")
+def halved(x: Column, y: Column) -> Column:
+    """Bitmap ``x``, folded once if it is longer than ``y``."""
+    half = F.floor(F.size(x) / 2).cast("int")
+    folded = F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+    return F.when(F.size(x) > F.size(y), folded).otherwise(x)
+
+
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of set digests whose full sets are similar enough.
+
+    Their bitmaps, far smaller than the texts, rule most other pairs out first.
+    """
+    left, right = (classes.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("parity").alias(f"{c}_parity")) for c in "ab")
+    x, y = F.col("a_parity"), F.col("b_parity")
+    differing = F.aggregate(F.zip_with(halved(x, y), halved(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+    total = F.col("a_n") + F.col("b_n")
+    possible = (100 + percent) * (total - differing) >= 2 * percent * total
+    pairs = stored(pairs.distinct().join(left, "a").join(right, "b").where(possible).select("a", "b"), "shingle-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = stored(sketched.select("node", "doc_id").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "shingle-chosen")
+    chosen = stored(classes.select("node", "doc_id").join(nodes, "node", "left_semi"), "shingle-chosen")
     # A bitmap of fixed size spares most other texts the shuffle; the join after it is exact.
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS).cast("int")
     marked = chosen.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits")).toArrow()
@@ -192,6 +208,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
     """
     boundary = subset_boundary(percent)
     sketched = stored(sketches(docs, width, percent, boundary), "shingle-sketches")
+    one = F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "parity")).alias("one")
+    classes = stored(sketched.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"), "shingle-classes")
     listed = sketched.select("node", F.col("n_shingles").alias("n"), F.posexplode("keys").alias("place", "key"))
     shared = listed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("key")
     # Sets of sizes that can be linked lie in the same or in neighbouring bands.
@@ -210,7 +228,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
         first = F.min(F.struct(F.xxhash64(F.lit(attempt), "node").alias("order"), "node", "n", "place", "component")).alias("first")
         heads = grouped.groupBy("key", "band").agg(first).select("key", "band", *(F.col(f"first.{c}").alias(f"b_{c}") for c in ("node", "n", "place", "component")))
         stars = grouped.join(heads, ["key", "band"]).where((F.col("component") != F.col("b_component")) & fits("n", "place", "b_n", "b_place"))
-        found = verified(stars.select(F.least("node", "b_node").alias("a"), F.greatest("node", "b_node").alias("b")), docs, sketched, width, percent)
+        found = verified(stars.select(F.least("node", "b_node").alias("a"), F.greatest("node", "b_node").alias("b")), docs, classes, width, percent)
         links = stored(links.union(found), "shingle-links")
         grouped = stored(lists.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle-groups")
 
@@ -225,9 +243,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
         .where(fits("n", "place", "b_n", "b_place"))
         .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
     )
-    links = links.union(verified(rest, docs, sketched, width, percent))
+    links = links.union(verified(rest, docs, classes, width, percent))
     groups = connected(links)
-    classes = sketched.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("class"))
-    classes = stored(classes, "shingle-classes")
-    smallest = classes.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return classes.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    placed = sketched.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("class"))
+    placed = stored(placed, "shingle-components")
+    smallest = placed.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    return placed.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
