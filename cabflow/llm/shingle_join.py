@@ -27,6 +27,8 @@ PERCENT = 80
 BUCKET_BITS = 20
 # A bitmap of 2**24 bits (2 MB) tells most texts that are compared from the others.
 FILTER_BITS = 24
+# Bits of the bitmap that members of a list are compared by before they become a pair.
+BRIEF_BITS = 256
 # Times that each set is compared with one other of its list before all open pairs are.
 STAR_ROUNDS = 2
 
@@ -93,18 +95,18 @@ def buckets(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def parities(values: np.ndarray) -> np.ndarray:
-    """A bitmap of about one bit per element, each element flipping one bit.
+def parities(values: np.ndarray, size: int | None = None) -> np.ndarray:
+    """A bitmap of ``size`` bits, or about one bit per element, each element flipping one bit.
 
     Two bitmaps differ in at most as many bits as their sets differ in elements.
     """
-    size = max(64, 1 << max(len(values) - 1, 0).bit_length())
+    size = size or max(64, 1 << max(len(values) - 1, 0).bit_length())
     odd = np.bincount((values & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
 def sketches(docs: DataFrame, width: int, percent: int, boundary: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``node`` (digest of the set), ``parity``, ``keys`` and ``subsets``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``node`` (digest of the set), ``parity`` and ``brief`` (bitmaps), ``keys`` and ``subsets``.
 
     ``keys`` are the rarest shingles: linked sets share one of them. ``subsets``
     (``key`` and ``larger``) are those of a small set, for each size that a partner can have.
@@ -138,11 +140,12 @@ def sketches(docs: DataFrame, width: int, percent: int, boundary: int) -> DataFr
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array(digests.view(np.int64), mask=np.array([len(s) == 0 for s in sets])),
             pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
+            pa.array([parities(s, BRIEF_BITS) for s in sets], pa.list_(pa.int64())),
             pa.array([rarest(s, shared.value).view(np.int64) for s in sets], pa.list_(pa.int64())),
             pa.array([subsets(s) for s in sets], pa.list_(pa.struct([("key", pa.int64()), ("larger", pa.bool_())]))),
         ]
 
-    fields = T.StructType.fromDDL("n_shingles long, node long, parity array<long>, keys array<long>, subsets array<struct<key: long, larger: boolean>>").fields
+    fields = T.StructType.fromDDL("n_shingles long, node long, parity array<long>, brief array<long>, keys array<long>, subsets array<struct<key: long, larger: boolean>>").fields
     return with_text_columns(docs.select("doc_id", "text"), sketch, fields, drop=["text"])
 
 
@@ -160,6 +163,11 @@ def halved(x: Column, y: Column) -> Column:
     return F.when(F.size(x) > F.size(y), folded).otherwise(x)
 
 
+def may_link(total: Column, differing: Column, percent: int) -> Column:
+    """Whether sets of ``total`` elements that differ in ``differing`` or more can be similar enough."""
+    return (100 + percent) * (total - differing) >= 2 * percent * total
+
+
 def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of set digests whose full sets are similar enough.
 
@@ -168,8 +176,7 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int,
     left, right = (classes.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("parity").alias(f"{c}_parity")) for c in "ab")
     x, y = F.col("a_parity"), F.col("b_parity")
     differing = F.aggregate(F.zip_with(halved(x, y), halved(y, x), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
-    total = F.col("a_n") + F.col("b_n")
-    possible = (100 + percent) * (total - differing) >= 2 * percent * total
+    possible = may_link(F.col("a_n") + F.col("b_n"), differing, percent)
     pairs = stored(pairs.distinct().join(left, "a").join(right, "b").where(possible).select("a", "b"), "shingle-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = stored(classes.select("node", "doc_id").join(nodes, "node", "left_semi"), "shingle-chosen")
@@ -208,7 +215,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
     """
     boundary = subset_boundary(percent)
     sketched = stored(sketches(docs, width, percent, boundary), "shingle-sketches")
-    one = F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "parity")).alias("one")
+    one = F.min(F.struct("doc_id", F.col("n_shingles").alias("n"), "parity", "brief")).alias("one")
     classes = stored(sketched.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"), "shingle-classes")
     listed = sketched.select("node", F.col("n_shingles").alias("n"), F.posexplode("keys").alias("place", "key"))
     shared = listed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("key")
@@ -232,15 +239,17 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
         links = stored(links.union(found), "shingle-links")
         grouped = stored(lists.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle-groups")
 
-    # Then all pairs of a list that are still in different components.
+    # Then all pairs of a list that are still in different components and whose short bitmaps are close.
     of_key = grouped.select("key", "band", "component").distinct()
     other = of_key.select("key", F.col("band").alias("other_band"), F.col("component").alias("other_component"))
     meeting = of_key.join(other, "key").where("component < other_component AND abs(band - other_band) <= 1")
-    second = grouped.select("key", F.col("band").alias("other_band"), F.col("component").alias("other_component"), F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place"))
+    grouped = grouped.join(classes.select("node", "brief"), "node")
+    differing = sum(F.bit_count(F.col("brief")[k].bitwiseXOR(F.col("b_brief")[k])) for k in range(BRIEF_BITS // 64))
+    second = grouped.select("key", F.col("band").alias("other_band"), F.col("component").alias("other_component"), F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place"), F.col("brief").alias("b_brief"))
     rest = (
         meeting.join(grouped, ["key", "band", "component"])
         .join(second, ["key", "other_band", "other_component"])
-        .where(fits("n", "place", "b_n", "b_place"))
+        .where(fits("n", "place", "b_n", "b_place") & may_link(F.col("n") + F.col("b_n"), differing, percent))
         .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
     )
     links = links.union(verified(rest, docs, classes, width, percent))
