@@ -29,8 +29,8 @@ BUCKET_BITS = 20
 FILTER_BITS = 24
 # Bits of the bitmap that members of a list are compared by before they become a pair.
 BRIEF_BITS = 256
-# Times that each set is compared with one other of its list before all open pairs are.
-STAR_ROUNDS = 2
+# Sets of a group that its others are compared with before all open pairs are.
+HEADS = 16
 
 
 def needed_overlap(a: int, b: int, percent: int = PERCENT) -> int:
@@ -228,29 +228,33 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
         sizes = (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & (F.greatest(n, other_n) > boundary)
         return sizes & ((100 + percent) * left >= percent * (F.col(n) + F.col(other_n)))
 
-    # First each set with one of its list, band by band, and again with another one: that makes most groups one component.
-    links = stored(small_links(sketched), "shingle-links")
-    grouped = lists.withColumn("component", F.col("node"))
-    for attempt in range(STAR_ROUNDS):
-        first = F.min(F.struct(F.xxhash64(F.lit(attempt), "node").alias("order"), "node", "n", "place", "component")).alias("first")
-        heads = grouped.groupBy("key", "band").agg(first).select("key", "band", *(F.col(f"first.{c}").alias(f"b_{c}") for c in ("node", "n", "place", "component")))
-        stars = grouped.join(heads, ["key", "band"]).where((F.col("component") != F.col("b_component")) & fits("n", "place", "b_n", "b_place"))
-        found = verified(stars.select(F.least("node", "b_node").alias("a"), F.greatest("node", "b_node").alias("b")), docs, classes, width, percent)
-        links = stored(links.union(found), "shingle-links")
-        grouped = stored(lists.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle-groups")
+    # First each set with one of its list, band by band. Lists of one group choose among several heads, so most groups become one component.
+    choice = F.xxhash64(F.pmod("key", F.lit(HEADS)), "node").alias("order")
+    heads = lists.groupBy("key", "band").agg(F.min(F.struct(choice, "node", "n", "place")).alias("head"))
+    heads = heads.select("key", "band", *(F.col(f"head.{c}").alias(f"b_{c}") for c in ("node", "n", "place")))
+    stars = lists.join(heads, ["key", "band"]).where((F.col("node") != F.col("b_node")) & fits("n", "place", "b_n", "b_place"))
+    found = verified(stars.select(F.least("node", "b_node").alias("a"), F.greatest("node", "b_node").alias("b")), docs, classes, width, percent)
+    links = stored(small_links(sketched).union(found), "shingle-links")
+    grouped = stored(lists.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "shingle-groups")
 
     # Then all pairs of a list that are still in different components and whose short bitmaps are close.
-    of_key = grouped.select("key", "band", "component").distinct()
-    other = of_key.select("key", F.col("band").alias("other_band"), F.col("component").alias("other_component"))
-    meeting = of_key.join(other, "key").where("component < other_component AND abs(band - other_band) <= 1")
-    grouped = grouped.join(classes.select("node", "brief"), "node")
+    unsettled = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    grouped = stored(grouped.join(unsettled, "key").join(classes.select("node", "brief"), "node"), "shingle-open")
     differing = sum(F.bit_count(F.col("brief")[k].bitwiseXOR(F.col("b_brief")[k])) for k in range(BRIEF_BITS // 64))
-    second = grouped.select("key", F.col("band").alias("other_band"), F.col("component").alias("other_component"), F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("place").alias("b_place"), F.col("brief").alias("b_brief"))
+    close = fits("n", "place", "b_n", "b_place") & may_link(F.col("n") + F.col("b_n"), differing, percent)
+    # Components meet first, single sets only if they are close; the smaller component's members then look through the larger one's.
+    one = F.min(F.struct("n", "place", "brief")).alias("one")
+    of_key = grouped.groupBy("key", "band", "component").agg(F.count("*").alias("members"), one).select("key", "band", "component", "members", "one.*")
+    other = of_key.select("key", *(F.col(c).alias(f"b_{c}") for c in of_key.columns if c != "key"))
+    smaller = (F.col("members") < F.col("b_members")) | ((F.col("members") == F.col("b_members")) & (F.col("component") < F.col("b_component")))
+    apart = (F.col("component") != F.col("b_component")) & (F.abs(F.col("band") - F.col("b_band")) <= 1)
+    meeting = of_key.join(other, "key").where(apart & smaller & ((F.col("b_members") > 1) | close)).select("key", "band", "component", "b_band", "b_component")
+    second = grouped.select("key", *(F.col(c).alias(f"b_{c}") for c in grouped.columns if c != "key"))
     rest = (
         meeting.join(grouped, ["key", "band", "component"])
-        .join(second, ["key", "other_band", "other_component"])
-        .where(fits("n", "place", "b_n", "b_place") & may_link(F.col("n") + F.col("b_n"), differing, percent))
-        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+        .join(second, ["key", "b_band", "b_component"])
+        .where(close)
+        .select(F.least("node", "b_node").alias("a"), F.greatest("node", "b_node").alias("b"))
     )
     links = links.union(verified(rest, docs, classes, width, percent))
     groups = connected(links)
