@@ -100,6 +100,23 @@ def forecast_rows(models: DataFrame, keys, cutoff: int = 0) -> DataFrame:
     )
 
 
+def recursion_rows(models: DataFrame, keys) -> DataFrame:
+    """One row per key and term of the recursion on the differenced series ``y``.
+
+    ``y_t = c + ar1 y_(t-1) + ... + e_t + ma1 e_(t-1) + ...``. The models hold
+    the mean of ``y``; ``c`` is that mean times one less the sum of the ``ar``
+    terms, and 0 for a model without a constant.
+    """
+    value = F.col("coefficients")
+    first = F.when(F.col("with_constant"), 1).otherwise(0)
+    lagged = F.slice(value, first + 1, F.col("p") + F.col("q"))
+    level = F.aggregate(F.slice(lagged, F.lit(1), F.col("p")), F.lit(1.0), lambda rest, ar: rest - ar)
+    constant = F.when(F.col("with_constant"), value[0] * level).otherwise(0.0)
+    names = F.concat(F.array(F.lit("c")), F.slice("terms", first + 1, F.col("p") + F.col("q")))
+    pairs = F.arrays_zip(names.alias("term"), F.concat(F.array(constant), lagged).alias("value"))
+    return models.select(*keys, "p", "d", "q", F.inline(pairs).alias("term", "value"))
+
+
 def coefficient_rows(models: DataFrame, keys) -> DataFrame:
     """One row per key and model term: the chosen order, the term and its value."""
     pairs = F.arrays_zip(F.col("terms").alias("term"), F.col("coefficients").alias("value"))

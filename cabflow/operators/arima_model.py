@@ -13,7 +13,8 @@ Method, after Hyndman and Khandakar (2008):
    estimates and refined by damped Gauss-Newton. All candidates are scored on
    the same observations.
 3. Fits that are not stationary or not invertible are rejected; the lowest
-   AIC wins, ties going to fewer parameters.
+   AIC wins, ties going to fewer parameters. The winner is fitted again on all
+   observations that its order allows.
 4. Forecasts run the recursion with future shocks at zero and undo the
    differencing.
 
@@ -144,9 +145,9 @@ def hannan_rissanen(w, p, q, const):
     return np.asarray(start, dtype=float)
 
 
-def fit_css(w, p, q, const, start, max_iter=40, tol=1e-7):
-    """Minimise the conditional sum of squares by damped Gauss-Newton."""
-    params = hannan_rissanen(w, p, q, const)
+def fit_css(w, p, q, const, start, max_iter=40, tol=1e-7, params=None):
+    """Minimise the conditional sum of squares by damped Gauss-Newton, from ``params`` if given."""
+    params = hannan_rissanen(w, p, q, const) if params is None else params
     r = residuals(params, w, p, q, const, start)
     sse = float(r @ r)
     k = len(params)
@@ -264,6 +265,9 @@ def _select_and_forecast(y, n, max_p, max_d, max_q, horizon, result):
         if best is None:
             raise ValueError("no admissible model")
         _, p, q, const, params, sigma2, aic = best
+        # The chosen model is fitted again on every observation that its order allows.
+        start = p
+        params, _ = min((fit_css(w, p, q, const, start, params=first) for first in (params, None)), key=lambda fit: fit[1])
         fc = forecast_from(y, d, params, p, q, const, start, horizon)
         result.update(
             p=p, d=d, q=q, with_constant=bool(const), terms=term_names(p, q, const),

@@ -149,9 +149,10 @@ def is_valid_line() -> Column:
     return ~is_header_line() & ~is_null_line() & F.col("reason").isNull()
 
 
-def typed_trips(classified: DataFrame) -> DataFrame:
-    """Valid lines as typed trips; no zero filter and no signing."""
+def typed_trips(classified: DataFrame, keep=()) -> DataFrame:
+    """Valid lines as typed trips, with the columns ``keep``; no zero filter and no signing."""
     return keep_where(classified, F.col("reason").isNull()).select(
+        *keep,
         "source_month",
         F.col("vendor_text").alias("vendor_id"),
         F.col("pickup_value").alias("pickup_ts"),
@@ -244,3 +245,25 @@ def sign_trips(trips: DataFrame, keep=("source_month",)) -> DataFrame:
         (F.col("trip_distance") * s).cast(MEASURE).alias("distance"),
         s.cast("int").alias("trips"),
     )
+
+
+# What a trip and its cancellation have in common, beside the size of the total.
+TRIP_IDENTITY = [
+    "vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "trip_distance", "startlocation", "endlocation",
+]
+
+
+def trip_balances(raw: DataFrame) -> DataFrame:
+    """Trips less cancellations per trip identity and total, repeated lines counted once.
+
+    ``surplus`` is the number of trips that no cancellation takes out, or below
+    zero the number of cancellations that match no trip. Lines are told apart
+    by a digest of all their fields, so whole lines are never shuffled, and
+    repeats combine before the shuffle.
+    """
+    line = F.unhex(F.md5(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}))).alias("line")
+    lines = raw.where(~is_header_line()).select("*", line)
+    kept = drop_zero_trips(typed_trips(parse_trip_fields(lines), keep=["line"]))
+    once = kept.select("line", *TRIP_IDENTITY, "total_amount").distinct()
+    sign = F.signum("total_amount").cast("bigint")
+    return once.groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("total_amount")).agg(F.sum(sign).alias("surplus"))

@@ -12,7 +12,7 @@ not depend on row order. Groups that net to zero or below are kept.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.timekeys import date_id, iso_date
+from cabflow.functions.timekeys import date_id, hour_key, iso_date
 from cabflow.schemas import MEASURE
 
 SUM_COLUMNS = ["amount", "passenger", "distance", "tripcount"]
@@ -110,6 +110,29 @@ def hourly_demand(signed: DataFrame, by_file: bool = False) -> DataFrame:
     )
 
 
+def zone_hour_balance(signed: DataFrame) -> DataFrame:
+    """Net trips that leave and arrive per location and wall-clock hour.
+
+    A trip leaves its start location in its pickup hour and arrives at its
+    end location in its drop-off hour. ``balance`` is arrivals less
+    departures: where it stays below zero, cabs run short. Both ends come from
+    one pass over the trips, and sums combine before the shuffle.
+    """
+    none = F.lit(0)
+    leaves = F.struct(F.col("startlocation").alias("location"), F.date_trunc("hour", "pickup_ts").alias("hour"), F.col("trips").alias("departures"), none.alias("arrivals"))
+    arrives = F.struct(F.col("endlocation").alias("location"), F.date_trunc("hour", "dropoff_ts").alias("hour"), none.alias("departures"), F.col("trips").alias("arrivals"))
+    sums = signed.select(F.inline(F.array(leaves, arrives))).groupBy("location", "hour").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
+    )
+    return sums.select(
+        "location",
+        hour_key("hour").alias("hour_start"),
+        "departures",
+        "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("balance"),
+    )
+
+
 def zone_daily_sums(signed: DataFrame) -> DataFrame:
     return signed.groupBy("startlocation", pickup_date().alias("day")).agg(*net_sums())
 

@@ -158,3 +158,19 @@ SELECT z.startlocation, list(CAST(coalesce(p.tripcount, 0) AS DOUBLE) ORDER BY d
        CAST(count(*) AS INTEGER) AS n
 FROM zones z CROSS JOIN days LEFT JOIN per_day p ON p.startlocation = z.startlocation AND p.day = days.day
 GROUP BY z.startlocation"""
+
+
+def zone_hour_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Net trips that leave and arrive per zone and hour, to see where cabs run short."""
+    return rollups.zone_hour_balance(signed_trips_in_range(spark, folder))
+
+
+ZONE_HOUR_BALANCE_SQL = "WITH " + trip_sql.SIGNED_TRIPS + """,
+ends AS (
+  SELECT startlocation AS location, date_trunc('hour', pickup_ts) AS h, trips AS departures, 0 AS arrivals FROM range_trips
+  UNION ALL
+  SELECT endlocation, date_trunc('hour', dropoff_ts), 0, trips FROM range_trips
+)
+SELECT location, strftime(h, '%Y-%m-%d %H') AS hour_start, CAST(sum(departures) AS BIGINT) AS departures,
+       CAST(sum(arrivals) AS BIGINT) AS arrivals, CAST(sum(arrivals) - sum(departures) AS BIGINT) AS balance
+FROM ends GROUP BY location, h"""

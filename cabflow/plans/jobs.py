@@ -14,13 +14,14 @@ from pyspark.sql import types as T
 
 from cabflow.functions.calendar import calendar_columns
 from cabflow.functions.timekeys import date_id, iso_date
-from cabflow.operators import cleaning, profiling, rollups
+from cabflow.operators import cleaning, enrich, profiling, rollups, series
 from cabflow.plans import settings, trip_sql
 from cabflow.plans.demand import signed_trips_in_range
-from cabflow.plans.enrichment import _CALENDAR_SQL, _WEATHER_CTE, station_weather
+from cabflow.plans.enrichment import _CALENDAR_SQL, _WEATHER_CTE, _ZONES_CTE, station_weather
 from cabflow.schemas import FEATURE_COLUMNS
 from cabflow.session import run_folder
 from cabflow.sources.features import read_feature_csv
+from cabflow.sources.tables import read_table
 from cabflow.sources.trips import file_month, month_range, read_trip_table
 
 
@@ -351,3 +352,101 @@ SELECT strftime(d, '%Y-%m-%d') AS date, strftime(d, '%d%m%Y') AS date_id,
        w.temprature, w.day, w.rain, w.snw,
        CAST(datediff('day', DATE '2016-07-01', d) + 1 AS INTEGER) AS ID
 FROM days LEFT JOIN daily ON daily.dd = days.d LEFT JOIN weather w ON w.obs_date = days.d"""
+
+
+def settle_trips(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Write the trips that took place, and the cancellations that match none.
+
+    Writes ``trips`` and ``unmatched_cancellations`` under ``out``; equal rows
+    stay as often as they occur. Returns the trips as written.
+    """
+    cleaning.trip_balances(raw).where("surplus <> 0").write.parquet(f"{out}/balances")
+    balances = spark.read.parquet(f"{out}/balances")
+    for table, side, sign in (("trips", "surplus > 0", 1), ("unmatched_cancellations", "surplus < 0", -1)):
+        rows = balances.where(side).select("*", F.explode(F.sequence(F.lit(1), F.abs("surplus"))).alias("copy"))
+        rows.select(
+            "vendor_id",
+            "pickup_ts",
+            "dropoff_ts",
+            "passenger_count",
+            F.col("trip_distance").cast("double").alias("trip_distance"),
+            "startlocation",
+            "endlocation",
+            (sign * F.col("total_amount")).cast("double").alias("total_amount"),
+        ).write.parquet(f"{out}/{table}")
+    return spark.read.parquet(f"{out}/trips")
+
+
+def settled_trips_run(spark: SparkSession, folder: str) -> DataFrame:
+    return settle_trips(spark, read_trip_table(spark, folder), run_folder(spark, "settled-trips"))
+
+
+SETTLED_TRIPS_SQL = "WITH " + trip_sql.VALID_TRIPS.replace("FROM trip_records t", "FROM (SELECT DISTINCT * FROM trip_records) t") + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_ts, dropoff_ts, passenger_count, trip_distance,
+                               startlocation, endlocation, total_amount) AS n
+  FROM valid_trips WHERE passenger_count <> 0 AND trip_distance <> 0 AND total_amount <> 0
+)
+SELECT t.vendor_id, t.pickup_ts, t.dropoff_ts, t.passenger_count, CAST(t.trip_distance AS DOUBLE) AS trip_distance,
+       t.startlocation, t.endlocation, CAST(t.total_amount AS DOUBLE) AS total_amount
+FROM numbered t
+WHERE t.total_amount > 0 AND NOT EXISTS (
+  SELECT 1 FROM numbered c
+  WHERE c.n = t.n AND c.total_amount = -t.total_amount AND c.vendor_id IS NOT DISTINCT FROM t.vendor_id
+    AND c.pickup_ts = t.pickup_ts AND c.dropoff_ts = t.dropoff_ts AND c.passenger_count = t.passenger_count
+    AND c.trip_distance = t.trip_distance AND c.startlocation = t.startlocation AND c.endlocation = t.endlocation)"""
+
+
+def zone_feature_table(signed: DataFrame, weather: DataFrame, zones: DataFrame, first: str, last: str) -> DataFrame:
+    """Every start zone's net trips on every day of the span, with calendar, weather and census.
+
+    The census joins the zones' series, one row each, before they become
+    days. A zone or day without census or weather keeps its rows, with nulls.
+    """
+    dense = series.dense_series(rollups.zone_daily_sums(signed), first, last)
+    census = ["borough", "service_zone", "population", "households", "median_income", "land_area_sqmi"]
+    known = zones.select(enrich.zone_key().alias("startlocation"), *census)
+    days = dense.join(known, "startlocation", "left").select(
+        "startlocation", *census, F.posexplode("values").alias("offset", "no_of_trips")
+    )
+    days = days.withColumn("obs_date", F.date_add(F.lit(first).cast("date"), F.col("offset")))
+    reports = weather.select("obs_date", "temprature", "rain", "snw")
+    calendar = days.join(reports, "obs_date", "left").select("*", *calendar_columns("obs_date"))
+    return calendar.select(
+        "startlocation",
+        (F.col("offset") + 1).alias("ID"),
+        iso_date("obs_date").alias("date"),
+        "no_of_trips",
+        "day_of_week",
+        "mon_num",
+        "day_of_mon",
+        "day_of_year",
+        "temprature",
+        "rain",
+        "snw",
+        *census,
+    )
+
+
+def zone_feature_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the zone feature table of the default span and read it back."""
+    path = run_folder(spark, "zone-features")
+    zones = enrich.zone_dimension(read_table(spark, folder, "zone_census"))
+    signed, weather = signed_trips_in_range(spark, folder), station_weather(spark, folder)
+    zone_feature_table(signed, weather, zones, settings.SPAN_FIRST_DAY, settings.SPAN_LAST_DAY).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+ZONE_FEATURES_SQL = "WITH " + trip_sql.SIGNED_TRIPS + "," + _WEATHER_CTE + "," + _ZONES_CTE + f""",
+per_day AS (
+  SELECT startlocation, CAST(pickup_ts AS DATE) AS d, sum(trips) AS n FROM range_trips
+  WHERE CAST(pickup_ts AS DATE) BETWEEN DATE '2016-07-01' AND DATE '2017-12-31' GROUP BY ALL
+),
+days AS (SELECT CAST(r.d AS DATE) AS d FROM range(DATE '2016-07-01', DATE '2018-01-01', INTERVAL 1 DAY) r(d)),
+grid AS (SELECT startlocation, d, {_CALENDAR_SQL} FROM (SELECT DISTINCT startlocation FROM per_day) CROSS JOIN days)
+SELECT g.startlocation, CAST(datediff('day', DATE '2016-07-01', g.d) + 1 AS INTEGER) AS ID,
+       strftime(g.d, '%Y-%m-%d') AS date, CAST(coalesce(p.n, 0) AS DOUBLE) AS no_of_trips,
+       g.day_of_week, g.mon_num, g.day_of_mon, g.day_of_year, w.temprature, w.rain, w.snw,
+       z.borough, z.service_zone, z.population, z.households, z.median_income, z.land_area_sqmi
+FROM grid g LEFT JOIN per_day p ON p.startlocation = g.startlocation AND p.d = g.d
+LEFT JOIN weather w ON w.obs_date = g.d LEFT JOIN zones z ON CAST(z.location_id AS VARCHAR) = g.startlocation"""

@@ -13,6 +13,7 @@ from cabflow.plans import settings
 from cabflow.plans.demand import signed_trips_in_range
 from cabflow.plans.enrichment import station_weather
 from cabflow.plans.evaluation import feature_table
+from cabflow.plans.jobs import build_feature_table
 from cabflow.schemas import FEATURE_TABLE_SCHEMA, MODEL_FEATURES, MODEL_LABEL
 from cabflow.session import checkpoint_root, run_folder
 
@@ -288,3 +289,56 @@ def zone_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_steps"),
         F.count(ape).alias("n_scored"),
     )
+
+
+def zone_arima_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and coefficients of the ARIMA model of every start zone's training days."""
+    sums = rollups.zone_daily_sums(signed_trips_in_range(spark, folder))
+    dense = series.dense_series(sums, settings.SPAN_FIRST_DAY, settings.SPAN_LAST_DAY)
+    train = dense.select("startlocation", F.slice("values", 1, settings.TRAIN_CUTOFF).alias("values"))
+    bounds = {"max_p": settings.MAX_P, "max_d": settings.MAX_D, "max_q": settings.MAX_Q}
+    checkpoint_root(spark)
+    models = arima.fit_series(train, ["startlocation"], **bounds).checkpoint(eager=True)
+    return arima.recursion_rows(models, ["startlocation"])
+
+
+def forecast_demand(spark: SparkSession, features: DataFrame, out: str, cutoff: int, last: int) -> DataFrame:
+    """Predict the days ``cutoff + 1`` to ``last`` of a daily feature table with both models.
+
+    The forest and the ARIMA model learn from the days up to ``cutoff`` only.
+    Missing weather is replaced by its mean over these days, or by 0 without
+    any. Writes ``predictions``, ``scores`` (RMSE and MAPE per model) and
+    ``arima_terms`` under ``out`` and returns the predictions.
+    """
+    weather = ["temprature", "rain", "snw"]
+    means = features.where(F.col("ID") <= cutoff).agg(*(F.avg(c).alias(c) for c in weather)).first()
+    filled = features.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c] or 0.0)) for c in weather})
+    train = filled.where(F.col("ID") <= cutoff)
+    forest = regression.fit_forest(train, _forest()).transform(filled.where(F.col("ID") > cutoff))
+    bounds = {"max_p": settings.MAX_P, "max_d": settings.MAX_D, "max_q": settings.MAX_Q}
+    days = arima.series_from_rows(train.select(F.lit(CITY).alias("series"), "ID", MODEL_LABEL), ["series"], "ID", MODEL_LABEL)
+    fitted = arima.fit_series(days, ["series"], horizon=last - cutoff, partitions=1, **bounds)
+    fitted.write.parquet(f"{out}/arima_model")
+    fitted = spark.read.parquet(f"{out}/arima_model")
+    arima.recursion_rows(fitted, ["series"]).write.parquet(f"{out}/arima_terms")
+    steps = arima.forecast_rows(fitted, ["series"], cutoff).select("ID", F.col("forecast").alias("arima_forecast"))
+    forest.join(steps, "ID").select(
+        "ID", "date", MODEL_LABEL, F.col("prediction").alias("forest_prediction"), "arima_forecast"
+    ).write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    scores = []
+    for model in ("forest_prediction", "arima_forecast"):
+        error = F.col(model) - F.col(MODEL_LABEL)
+        scores += [F.sqrt(F.avg(error * error)).alias(f"{model}_rmse")]
+        scores += [F.avg(evaluate.percentage_error(F.col(MODEL_LABEL), F.col(model))).alias(f"{model}_mape")]
+    predictions.agg(*scores).write.parquet(f"{out}/scores")
+    return predictions
+
+
+def trip_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """From trip lines to a forecast: build the daily feature table, train both models, predict the test days."""
+    out = run_folder(spark, "trip-demand-forecast")
+    first, last = settings.SPAN_FIRST_DAY, settings.SPAN_LAST_DAY
+    signed, weather = signed_trips_in_range(spark, folder), station_weather(spark, folder)
+    features = build_feature_table(spark, signed, weather, f"{out}/features", first, last)
+    return forecast_demand(spark, features, out, settings.TRAIN_CUTOFF, series.span_days(first, last))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabflow.operators import text
 from cabflow.session import run_folder
 from cabflow.sources.tables import read_table
+from cabflow.sources.text import read_text_lines
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +24,19 @@ FROM (
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count words over every line of every document, write the counts and read them back."""
-    counts = text.word_counts(document_lines(spark, folder))
-    path = run_folder(spark, "word-count")
+    return _written_counts(spark, text.word_counts(document_lines(spark, folder)), run_folder(spark, "word-count"))
+
+
+def count_text_files(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Count the words of all text files under ``source`` and write the counts to ``path``.
+
+    Lines end at a newline, a carriage return or both. Fails if ``path`` exists.
+    """
+    return _written_counts(spark, text.word_counts(read_text_lines(spark, source), "value"), path)
+
+
+def _written_counts(spark: SparkSession, counts: DataFrame, path: str) -> DataFrame:
+    """Write word counts as text lines and read them back."""
     text.write_word_counts(counts, path)
     # Lines end at newline only: a carriage return inside a word stays in it.
     written = spark.read.option("lineSep", "\n").text(path)
