@@ -2,12 +2,10 @@
 
 A single line is often boilerplate, so documents meet through rare hashes: a
 line together with the next ones up to the length of a passage. Each document
-is aligned by patience diff with the earliest holder of each of its repeated
-runs, and aligned blocks long enough to be passages go from the later one.
+is aligned with the earliest holder of each of its repeated runs, and common
+blocks long enough to be passages go from the later one, wherever they stand.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,65 +42,32 @@ def passage_hashes(hashes: np.ndarray, counts: np.ndarray, least: int) -> np.nda
     return range_hashes(hashes * np.uint64(0xC2B2AE3D27D4EB4F), starts, ends[starts])
 
 
-def _rising(places: list[int]) -> list[int]:
-    """Indices of a longest rising subsequence."""
-    tops, top_at, before = [], [], [-1] * len(places)
-    for i, place in enumerate(places):
-        k = bisect_left(tops, place)
-        before[i] = top_at[k - 1] if k else -1
-        tops[k : k + 1], top_at[k : k + 1] = [place], [i]
-    chain, i = [], top_at[-1] if top_at else -1
-    while i >= 0:
-        chain.append(i)
-        i = before[i]
-    return chain[::-1]
-
-
 def common_blocks(later: list[int], earlier: list[int], words: list[int], least: int) -> list[int]:
-    """Lines of ``later`` in aligned blocks of at least ``least`` words.
+    """Lines of ``later`` in blocks of at least ``least`` words that ``earlier`` has too.
 
-    The k-th copy of a line in one document pairs with the k-th in the other.
-    Pairs in rising order align the documents; moved blocks are found by
-    aligning the rest again.
+    The documents are aligned at every run of lines that both have, in whatever
+    order the runs stand. The shortest runs of ``least`` words from each line on
+    and up to each line cover every longer block.
     """
-    gone: set[int] = set()
-    while True:
-        places, seen = {}, defaultdict(int)
-        for j, line in enumerate(earlier):
-            places[line, seen[line]] = j
-            seen[line] += 1
-        seen.clear()
-        pairs = []
-        for i, line in enumerate(later):
-            if i not in gone:
-                if (line, seen[line]) in places:
-                    pairs.append((i, places[line, seen[line]]))
-                seen[line] += 1
-        aligned = {pairs[k][0]: pairs[k][1] for k in _rising([j for _, j in pairs])}
-
-        def alone(i: int) -> bool:
-            return aligned.get(i - 1) != aligned[i] - 1 and aligned.get(i + 1) != aligned[i] + 1
-
-        # Copies of a line beside an aligned one belong to its block.
-        for i, j in list(aligned.items()):
-            for step in (1, -1):
-                a, b = i + step, j + step
-                while 0 <= a < len(later) and 0 <= b < len(earlier) and later[a] == earlier[b] and a not in gone and (a not in aligned or alone(a)):
-                    if aligned.get(a) == b:
-                        break
-                    aligned[a] = b
-                    a, b = a + step, b + step
-        found, block = set(), []
-        for i in [*sorted(aligned), None]:
-            if block and (i is None or i != block[-1] + 1 or aligned[i] != aligned[block[-1]] + 1):
-                if sum(words[k] for k in block) >= least:
-                    found.update(block)
-                block = []
-            if i is not None:
-                block.append(i)
-        if not found:
-            return sorted(gone)
-        gone |= found
+    known = dict(zip(later, words))
+
+    def runs(lines: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # A line that only one document has ends a run, which then matches nothing.
+        total = np.concatenate([[0], np.cumsum([known.get(line, least) for line in lines], dtype=np.int64)])
+        places = np.arange(len(total))
+        starts = np.concatenate([places[:-1], np.searchsorted(total, total[1:] - least, "right") - 1])
+        ends = np.concatenate([np.searchsorted(total, total[:-1] + least), places[1:]])
+        inside = (starts >= 0) & (ends < len(total))
+        starts, ends = starts[inside], ends[inside]
+        # A blank line's hash is 0 and would not count in a run's hash.
+        values = np.array(lines, np.int64).view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(0x9E3779B97F4A7C15)
+        return starts, ends, range_hashes(values, starts, ends)
+
+    starts, ends, own = runs(later)
+    shared = np.isin(own, runs(earlier)[2])
+    size = len(later) + 1
+    depth = np.cumsum(np.bincount(starts[shared], minlength=size) - np.bincount(ends[shared], minlength=size))
+    return np.flatnonzero(depth).tolist()
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
