@@ -1,10 +1,12 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
 All words of a source lie on one line, its documents in a seeded order, cut
-into blocks of equal length. The blocks of the mix are seats: the highest
-quotients target / (2k + 1) win them, which gives each source a whole number of
-blocks. A seeded order of the source's blocks decides which ones it sends;
-past a full round the order starts again, so a source can repeat.
+into blocks of equal length. Sources with small targets have finer blocks, so
+that each comes near its target in a mix of any size. Among the sources with
+blocks of one length, the blocks of the mix are seats: the highest quotients
+target / (2k + 1) win them, which gives each source a whole number of blocks.
+A seeded order of the source's blocks decides which ones it sends; past a full
+round the order starts again, so a source can repeat.
 """
 
 from collections.abc import Sequence
@@ -14,8 +16,11 @@ from pyspark.sql import functions as F
 
 from .columns import stored, without
 
-# Blocks of a mix, whatever its size: planning handles so many rows and no more.
+# The longest blocks are this part of a mix, whatever its size.
 BLOCKS = 10_000
+# A source's target has at least so many blocks, or blocks of one word. Planning
+# handles rows in proportion to BLOCKS and to the number of sources, not to the words.
+LEAST_BLOCKS = 500
 # Parts of a source whose documents are laid out independently of each other.
 PARTS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,16 +60,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int
 
 def block_plan(targets: DataFrame, blocks: int, most_repeats: int, seed: int) -> DataFrame:
     """Per source: ``block_size`` and ``times``, how often the mix takes each of its blocks."""
-    names = Window.orderBy(F.col("quotient").desc(), F.col("source").asc_nulls_last())
+    alike = Window.partitionBy("block_size")
+    names = alike.orderBy(F.col("quotient").desc(), F.col("source").asc_nulls_last())
+    longest = F.greatest(F.lit(1), F.ceil(F.col("total") / blocks))
+    halvings = F.greatest(F.lit(0), F.ceil(F.log2(longest * LEAST_BLOCKS / F.greatest(F.lit(1.0), "target"))))
     sources = (
-        targets.withColumn("block_size", F.greatest(F.lit(1), F.ceil(F.col("total") / blocks)).cast("long"))
-        .withColumn("seats", F.ceil(F.col("total") / F.col("block_size")))
+        targets.withColumn("block_size", F.greatest(F.lit(1), F.floor(longest / F.pow(F.lit(2.0), halvings))).cast("long"))
+        .withColumn("shared", F.sum("target").over(alike))
+        .withColumn("seats", F.round(F.col("shared") / F.col("block_size")))
         .withColumn("own_blocks", F.ceil(F.col("source_size") / F.col("block_size")))
-        .withColumn("n_sources", F.count(F.lit(1)).over(Window.partitionBy()))
+        .withColumn("n_sources", F.count(F.lit(1)).over(alike))
     )
     # At this many candidates a source, at least as many quotients as seats are
     # in, the highest ones first; they exceed the seats by 1.5 a source at most.
-    most = F.floor(F.col("target") / F.col("total") * (F.col("seats") + F.col("n_sources")) + 0.5)
+    most = F.floor(F.col("target") / F.col("shared") * (F.col("seats") + F.col("n_sources")) + 0.5)
     quotas = (
         sources.where("target > 0")
         .withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), most)))
