@@ -20,7 +20,8 @@ PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+# A value of another kind behind a space is not part of a card number.
+CARD = rf"(?<![\p{{L}}\p{{N}}])\d(?:(?:-|\x20(?!{DATE}|{ADDRESS}|{SOCIAL}))?\d){{12,18}}(?![\p{{L}}\p{{N}}])"
 FOUND = "|".join([EMAIL, PHONE, DATE, ADDRESS, SOCIAL, CARD])
 
 
@@ -76,10 +77,38 @@ def in_format(original: Column, digits: Column) -> Column:
     return F.array_join(F.zip_with(gaps, F.split(digits, "(?<=[0-9])(?=[0-9])"), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
 
 
+def card_pseudonym(value: Column, key: str) -> Column:
+    """``value`` with the longest valid card number in it replaced; other numbers may stand beside it.
+
+    A card number starts and ends at a separator. Behind another number, only
+    its last group may have fewer than four digits.
+    """
+    parts = F.split(value, "(?<=[ -])")
+    n = F.size(parts)
+    text = lambda first, last: F.array_join(F.slice(parts, first, last - first + 1), "")
+
+    def span(first: Column, last: Column) -> Column:
+        own = text(first, last)
+        return F.struct(F.length(F.regexp_replace(own, "[^0-9]", "")).alias("size"), text(F.lit(1), first - 1).alias("before"), own.alias("own"), text(last + 1, n).alias("after"))
+
+    def valid(s: Column) -> Column:
+        digits = F.regexp_replace(s["own"], "[^0-9]", "")
+        card_like = (s["before"] == "") | ~s["own"].rlike("(^|[ -])[0-9]{1,3}[ -][0-9]")
+        return F.when((s["size"] >= 13) & card_like, check_digit(F.substring(digits, F.lit(1), s["size"] - 1)) == F.right(digits, F.lit(1))).otherwise(False)
+
+    def replaced(s: Column) -> Column:
+        digits = F.regexp_replace(s["own"], "[^0-9]", "")
+        new = F.transform(F.array(permuted_digits(F.substring(digits, F.lit(1), s["size"] - 1), key, "card")), lambda p: in_format(s["own"], F.concat(p, check_digit(p))))
+        return F.concat(s["before"], F.element_at(new, 1), s["after"])
+
+    spans = F.flatten(F.transform(F.sequence(F.lit(1), n), lambda first: F.transform(F.sequence(first, n), lambda last: span(first, last))))
+    longest = F.slice(F.reverse(F.array_sort(F.filter(spans, valid))), 1, 1)
+    return F.coalesce(F.get(F.transform(longest, replaced), F.lit(0)), value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one matched value, or the value itself where it fails its validation."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
     # A phone number keeps its country code.
     country = F.substring(digits, F.lit(1), F.length(digits) - 10)
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
@@ -100,11 +129,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike("^" + DATE + "$"), F.when((day >= 0) & (day < DAY_SIDE**2), date[0]).otherwise(value))
         .when(value.contains("."), F.when(F.forall(parts, lambda p: p <= 255), address[0]).otherwise(value))
         .when(F.length(digits) == 9, in_format(value, permuted_digits(digits, key, "social")))
-        .when(
-            check_digit(payload) == F.right(digits, F.lit(1)),
-            F.element_at(F.transform(F.array(permuted_digits(payload, key, "card")), lambda p: in_format(value, F.concat(p, check_digit(p)))), 1),
-        )
-        .otherwise(value)
+        .otherwise(card_pseudonym(value, key))
     )
 
 
