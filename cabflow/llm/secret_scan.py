@@ -2,7 +2,7 @@
 
 A window slides over each candidate string. The entropy of its characters
 follows from the counts of the one that enters and the one that leaves; each
-class of characters has its own threshold. Allow-listed strings are left out.
+class of characters has its own threshold. Allow-listed windows do not count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
-# Bits a character that a window must reach, by class of the candidate's characters.
+# Bits a character that a window must reach, by class of its characters.
 THRESHOLDS = {"hex": 3.2, "mixed": 3.8}
-# Long strings that are no secrets: runs of one sign, counting rows, and version-like names.
-ALLOWED = r"(?i)(.)\1{7}|0123456789|abcdefghij|^[a-z]+([-_/][a-z]+)*[-_/]?[0-9]{0,4}$|example|placeholder"
+# Names and paths: words in small or capital letters or camel case, at most four digits
+# at the end, and never six consonants in a row.
+NAME = r"^(?!.*[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{6})[a-z]*+(?:[-_/+=]++[a-z]*+|[A-Z]++(?:[a-z]{2,}+|[a-z]?(?![A-Za-z])))*+[0-9]{0,4}$"
+# Windows that are no secrets: runs of one sign, counting rows, fillers and names.
+ALLOWED = rf"(?i:(.)\1{{7}}|0123456789|abcdefghij|example|placeholder)|{NAME}"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -36,8 +39,8 @@ def matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, step, lambda s: s["spans"])).otherwise(empty)
 
 
-def highest_entropy(value: Column, width: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits a character, of any window of ``width`` characters."""
+def looks_random(value: Column, width: int = WINDOW) -> Column:
+    """Whether any window of ``width`` characters reaches its threshold of Shannon entropy and is not allow-listed."""
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
@@ -45,6 +48,11 @@ def highest_entropy(value: Column, width: int = WINDOW) -> Column:
     def count(window: Column, sign: Column) -> Column:
         return (F.length(window) - F.length(F.replace(window, sign, F.lit("")))).cast("double")
 
+    def random(window: Column, total: Column) -> Column:
+        entropy = F.log2(F.lit(float(width))) - total / width
+        threshold = F.when(window.rlike("^[0-9a-fA-F]+$"), THRESHOLDS["hex"]).otherwise(THRESHOLDS["mixed"])
+        return (entropy >= min(THRESHOLDS.values())) & (entropy >= threshold) & ~window.rlike(ALLOWED)
+
     first = F.substring(value, 1, width)
     signs = F.array_distinct(F.split(first, ""))
     total = F.aggregate(signs, F.lit(0.0), lambda s, c: s + F.when(c != "", term(count(first, c))).otherwise(0.0))
@@ -54,11 +62,12 @@ def highest_entropy(value: Column, width: int = WINDOW) -> Column:
         inner = F.substring(value, i + 1, F.lit(width - 1))
         leaves, enters = count(inner, F.substring(value, i, F.lit(1))), count(inner, F.substring(value, i + width, F.lit(1)))
         now = state["sum"] - term(leaves + 1) + term(leaves) - term(enters) + term(enters + 1)
-        return F.struct(now.alias("sum"), F.least(state["least"], now).alias("least"))
+        found = state["found"] | random(F.substring(value, i + 1, F.lit(width)), now)
+        return F.struct(now.alias("sum"), found.alias("found"))
 
     steps = F.when(F.length(value) > width, F.sequence(F.lit(1), F.length(value) - width)).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(total.alias("sum"), total.alias("least")), step, lambda s: s["least"])
-    return F.log2(F.lit(float(width))) - least / width
+    start = F.element_at(F.transform(F.array(total), lambda t: F.struct(t.alias("sum"), random(first, t).alias("found"))), 1)
+    return F.aggregate(steps, start, step, lambda s: s["found"])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -66,18 +75,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Kinds: ``assign`` (a value of 8 or more signs given to a name like
     ``password``), ``access`` (access key ids), ``hex`` (32 or more hex digits) and ``entropy``
-    (other strings whose windows look random, apart from allow-listed ones
-    and those inside a secret of another kind). Null and empty texts have none.
+    (other strings of 20 or more signs with a window that looks random and is no
+    name or filler, outside secrets of another kind). Null and empty texts have none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     value = F.regexp_extract
     long_enough = lambda m: F.length(value(m["value"], ASSIGN, 2)) >= 8
     base = {"_assign": F.filter(matches(text, ASSIGN), long_enough), "_access": matches(text, ACCESS), "_hex": matches(text, HEX)}
 
-    def random(m: Column) -> Column:
-        threshold = F.when(m["value"].rlike("^[0-9a-fA-F]+$"), THRESHOLDS["hex"]).otherwise(THRESHOLDS["mixed"])
-        return ~m["value"].rlike(ALLOWED) & (highest_entropy(m["value"]) >= threshold)
-
     known = F.concat("_assign", "_access", "_hex")
     outside = lambda m: ~F.exists("_known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
 
@@ -87,7 +92,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return (
         docs.withColumns(base)
         .withColumn("_known", known)
-        .withColumn("_entropy", F.filter(matches(text, CANDIDATE), lambda m: outside(m) & random(m)))
+        .withColumn("_entropy", F.filter(matches(text, CANDIDATE), lambda m: outside(m) & looks_random(m["value"])))
         .withColumn("secrets", F.sort_array(F.concat(*(listed(f"_{kind}", k) for k, kind in enumerate(KINDS)))))
         .drop("_known", *(f"_{kind}" for kind in KINDS))
     )
