@@ -1,8 +1,13 @@
 """The operators applied to the tables of a folder, each ``(spark, folder) -> DataFrame``."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+
 from .columns import read_tables, stored
 from .decontamination import decontaminate
 from .embedding_index import near_vectors
@@ -12,6 +17,7 @@ from .pii import pseudonymize
 from .quality import fit_quality, held_out, score_quality
 from .secret_scan import KINDS, find_secrets, listed_spans
 from .shingle_join import near_duplicates
+from .token_files import read_documents, write_token_files
 from .toxicity import fit_toxicity, score_toxicity
 
 # Names the permutation of personal values; a deployment passes its own secret to ``pseudonymize``.
@@ -81,3 +87,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *(count(kind) for kind in KINDS[:3]), F.sha2(listed_spans(known), 256).alias("base_sha256"), listed_spans(F.col("secrets")).alias("spans")
     )
+
+
+def document_token_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in files of token ids, and a checksum of the ids read back from there."""
+    (docs,) = read_tables(spark, folder, "documents")
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    store = write_token_files(docs.select("doc_id", "text"), run_folder(spark, "token-ids"), tokenizer, end_id=1)
+    return read_documents(store, docs.select("doc_id")).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
