@@ -93,5 +93,5 @@ def document_token_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in files of token ids, and a checksum of the ids read back from there."""
     (docs,) = read_tables(spark, folder, "documents")
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
-    store = write_token_files(docs.select("doc_id", "text"), run_folder(spark, "token-ids"), tokenizer, end_id=1)
+    store = write_token_files(docs.select("doc_id", "text"), run_folder(spark, "token-ids"), tokenizer, end_id=1, words_apart=True)
     return read_documents(store, docs.select("doc_id")).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -7,12 +7,15 @@ place of its ids. The index is cut into buckets by a hash of the key, so no
 task builds or reads more than a bucket.
 """
 
+import itertools
+import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from .tokens import mix
 # Keys in a bucket of the index, on average.
 BUCKET_KEYS = 1 << 15
 # Bytes of text that are encoded at once; a longer text is encoded alone.
-ENCODED_BYTES = 1 << 18
+ENCODED_BYTES = 1 << 24
 
 PLACES = "doc_id long, file string, position long, n_tokens long"
 INDEX = "bucket long, sizes array<int>, bits binary, ranks binary, fingerprints binary, positions binary, lengths binary, file binary, files array<string>"
@@ -90,43 +93,63 @@ class TokenFiles:
     width: int
 
 
-def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None, width: int) -> DataFrame:
+def _word_ids(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in one array, and their number in each text; every distinct word is encoded once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    known = coded.dictionary.to_pylist()
+    ids = [encoded.ids for k in range(0, len(known), 10_000) for encoded in model.encode_batch_fast(known[k : k + 10_000], add_special_tokens=False)]
+    sizes = np.array([len(x) for x in ids], np.int64)
+    table = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+    codes = coded.indices.to_numpy()
+    counts = np.append(0, np.cumsum(sizes[codes]))
+    shift = (np.cumsum(sizes) - sizes)[codes] - counts[:-1]
+    bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return table[np.repeat(shift, sizes[codes]) + np.arange(counts[-1])], np.diff(counts[bounds])
+
+
+def _text_ids(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for tokenizers whose ids depend on what stands around a word."""
+    ids = [encoded.ids for text in texts for encoded in model.encode_batch_fast([text.as_py()], add_special_tokens=False)]
+    return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.array([len(x) for x in ids], np.int64)
+
+
+def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None, width: int, words_apart: bool) -> DataFrame:
     """Encode texts in ascending order of ``doc_id`` and append them to files in ``folder``.
 
     Returns the place of every document. A task that runs twice writes two
     files; only the one whose places are returned counts.
     """
+    encode = _word_ids if words_apart else _text_ids
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark keeps the cores busy; threads of the tokenizer would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from pyarrow import fs
         from tokenizers import Tokenizer
 
         model, out, position = Tokenizer.from_str(tokenizer), None, 0
         target, root = fs.FileSystem.from_uri(folder)
         name = f"{uuid.uuid4().hex}.ids"
-        end = [] if end_id is None else [end_id]
         try:
             for batch in batches:
-                if not batch.num_rows:
-                    continue
-                if out is None:
+                if batch.num_rows and out is None:
                     target.create_dir(root, recursive=True)
                     out = target.open_output_stream(f"{root}/{name}")
                 texts = batch.column("text").cast(pa.large_string()).fill_null("")
-                ends = np.cumsum(np.diff(np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]))
-                lengths, first = [], 0
+                ends, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
                 while first < len(texts):
                     done = ends[first - 1] if first else 0
                     last = max(first + 1, int(np.searchsorted(ends, done + ENCODED_BYTES, "right")))
-                    for encoded in model.encode_batch(texts[first:last].to_pylist(), add_special_tokens=False):
-                        ids = encoded.ids + end
-                        out.write(np.array(ids, f"<u{width}").tobytes())
-                        lengths.append(len(ids))
+                    ids, lengths = encode(model, texts[first:last])
+                    if end_id is not None:
+                        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                    out.write(ids.astype(f"<u{width}").tobytes())
+                    starts = position + np.cumsum(lengths) - lengths
+                    position += len(ids)
+                    columns = {"doc_id": batch.column("doc_id")[first:last], "file": [f"{folder}/{name}"] * len(lengths), "position": starts, "n_tokens": lengths}
+                    yield pa.RecordBatch.from_pydict(columns)
                     first = last
-                starts = position + np.cumsum([0, *lengths])
-                position = int(starts[-1])
-                columns = {"doc_id": batch.column("doc_id"), "file": [f"{folder}/{name}"] * len(texts), "position": starts[:-1], "n_tokens": pa.array(lengths, pa.int64())}
-                yield pa.RecordBatch.from_pydict(columns)
         finally:
             if out is not None:
                 out.close()
@@ -165,18 +188,20 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(buckets))
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = None) -> TokenFiles:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = None, words_apart: bool = False) -> TokenFiles:
     """Encode ``docs`` (``doc_id``, ``text``) with a tokenizer of the tokenizers library, given as its JSON text.
 
     Writes raw little-endian ids, two bytes each where the vocabulary allows
     it and four otherwise, to files in ``folder``; ``end_id`` follows every document. Null and empty texts give
     only that. Rows that share a ``doc_id`` are read back as one, in order of
     their texts; rows without one are written first and can't be looked up.
+    ``words_apart`` says that the tokenizer drops white space and gives a word the same
+    ids wherever it stands; each word is then encoded once for many texts.
     """
     from tokenizers import Tokenizer
 
     width = 2 if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id or 0) < 1 << 16 else 4
-    places = stored(write_ids(docs, folder, tokenizer, end_id, width), "token-places")
+    places = stored(write_ids(docs, folder, tokenizer, end_id, width, words_apart), "token-places")
     before = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = places.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n"), F.max(F.col("doc_id").isNull()).alias("unnamed"))
     files = files.withColumn("first", F.when(~F.col("unnamed"), F.col("first")))

@@ -25,11 +25,12 @@ def test_perfect_hash_numbers_keys_without_gaps(n):
     assert len(hashed.bits) * 64 <= 7 * n + 64 * 30
 
 
-def test_documents_are_read_back_by_key(spark, scratch, tokenizer):
+@pytest.mark.parametrize("words_apart", [True, False])
+def test_documents_are_read_back_by_key(spark, scratch, tokenizer, words_apart):
     # Made-up texts: long, empty and null ones, negative keys and clashing column names.
-    texts = {k: f"Text number {k} élan, " * (k % 7) for k in range(-3, 400)} | {1000: None, 1001: "", 1002: "long text " * 60_000}
+    texts = {k: f" Text\n number {k}\u00a0E\u0301lan,\t don't " * (k % 7) for k in range(-3, 400)} | {1000: None, 1001: "", 1002: "long text " * 60_000}
     docs = spark.createDataFrame([(k, text, "x", 5) for k, text in texts.items()], DOCS)
-    store = write_token_files(docs.repartition(5), scratch, tokenizer, end_id=1)
+    store = write_token_files(docs.repartition(5), scratch, tokenizer, end_id=1, words_apart=words_apart)
     found = {r.doc_id: r for r in read_documents(store, docs).collect()}
     model, start = Tokenizer.from_str(tokenizer), 0
     assert found.keys() == texts.keys()
