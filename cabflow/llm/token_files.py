@@ -93,21 +93,38 @@ class TokenFiles:
     width: int
 
 
-def _word_ids(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in one array, and their number in each text; every distinct word is encoded once."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    known = coded.dictionary.to_pylist()
-    ids = [encoded.ids for k in range(0, len(known), 10_000) for encoded in model.encode_batch_fast(known[k : k + 10_000], add_special_tokens=False)]
-    sizes = np.array([len(x) for x in ids], np.int64)
-    table = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-    codes = coded.indices.to_numpy()
+def _repeated(table: np.ndarray, sizes: np.ndarray, codes: np.ndarray, offsets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of lists of codes, where code ``k`` stands for the ``k``-th run of ``table``: all ids, and their number in each list."""
     counts = np.append(0, np.cumsum(sizes[codes]))
     shift = (np.cumsum(sizes) - sizes)[codes] - counts[:-1]
-    bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+    bounds = offsets.to_numpy() - offsets[0].as_py()
     return table[np.repeat(shift, sizes[codes]) + np.arange(counts[-1])], np.diff(counts[bounds])
 
 
+def _word_ids(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in one array, and their number in each text.
+
+    Every distinct word is encoded once, without the punctuation behind it and in lower case.
+    """
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(coded.dictionary, r"([A-Za-z0-9])([.,;:!?])", r"\1 \2"))
+    parts = pieces.flatten()
+    parts = pc.if_else(pc.ascii_is_alnum(parts), pc.ascii_lower(parts), parts).dictionary_encode()
+    known, plain = (x.to_numpy(zero_copy_only=False) for x in (parts.dictionary, pc.ascii_is_alnum(parts.dictionary)))
+    order, normalizer = np.argsort(~plain, kind="stable"), model.normalizer
+    sizes, tables = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+    # Small ASCII letters and digits are already in normal form.
+    for needed, rows in ((None, order[: plain.sum()]), (normalizer, order[plain.sum() :])):
+        model.normalizer = needed
+        for k in range(0, len(rows), 2_000):
+            ids = [encoded.ids for encoded in model.encode_batch_fast(known[rows[k : k + 2_000]].tolist(), add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            tables.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+    table, sizes = _repeated(np.concatenate(tables), np.concatenate(sizes), np.argsort(order)[parts.indices.to_numpy()], pieces.offsets)
+    return _repeated(table, sizes, coded.indices.to_numpy(), words.offsets)
+
+
 def _text_ids(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The same for tokenizers whose ids depend on what stands around a word."""
     ids = [encoded.ids for text in texts for encoded in model.encode_batch_fast([text.as_py()], add_special_tokens=False)]
@@ -195,8 +212,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     it and four otherwise, to files in ``folder``; ``end_id`` follows every document. Null and empty texts give
     only that. Rows that share a ``doc_id`` are read back as one, in order of
     their texts; rows without one are written first and can't be looked up.
-    ``words_apart`` says that the tokenizer drops white space and gives a word the same
-    ids wherever it stands; each word is then encoded once for many texts.
+    ``words_apart`` says that the tokenizer drops white space, ignores the case of letters, splits punctuation
+    off and gives a word the same ids wherever it stands; each word is then encoded once for many texts.
     """
     from tokenizers import Tokenizer
 

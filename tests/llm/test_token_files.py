@@ -29,6 +29,7 @@ def test_perfect_hash_numbers_keys_without_gaps(n):
 def test_documents_are_read_back_by_key(spark, scratch, tokenizer, words_apart):
     # Made-up texts: long, empty and null ones, negative keys and clashing column names.
     texts = {k: f" Text\n number {k}\u00a0E\u0301lan,\t don't " * (k % 7) for k in range(-3, 400)} | {1000: None, 1001: "", 1002: "long text " * 60_000}
+    texts |= {1003: "A.B,c;; x.\u0301 I'S it's. <|ENDOFTEXT|>, <|endoftext|>. 3.5,7 ...a! ÉA: É. a's,'s"}
     docs = spark.createDataFrame([(k, text, "x", 5) for k, text in texts.items()], DOCS)
     store = write_token_files(docs.repartition(5), scratch, tokenizer, end_id=1, words_apart=words_apart)
     found = {r.doc_id: r for r in read_documents(store, docs).collect()}
