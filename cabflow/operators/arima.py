@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.operators import arima_model
+from cabflow.operators.series import without_gaps
 
 # Python workers receive the kernel with the task instead of importing it,
 # so they need only NumPy and pandas, whatever their working directory.
@@ -32,14 +33,19 @@ MODEL_FIELDS = [
     T.StructField("n_obs", T.IntegerType()),
     T.StructField("status", T.StringType()),
     T.StructField("forecast", T.ArrayType(T.DoubleType())),
+    T.StructField("deviation", T.ArrayType(T.DoubleType())),
 ]
 
 
-def series_from_rows(df: DataFrame, keys, order: str, value: str) -> DataFrame:
-    """Collect long rows ``(keys, order, value)`` into one ordered array per key."""
-    points = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).cast("double").alias("v"))))
-    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(points.alias("points")).select(
-        *keys, F.transform("points", lambda p: p["v"]).alias("values")
+def series_from_rows(df: DataFrame, keys, order: str, value: str, last: int) -> DataFrame:
+    """Collect long rows ``(keys, order, value)`` into one array per key, one element for each number from 1 to ``last``.
+
+    Element ``i`` belongs to number ``i``; numbers without a row or value hold null, so later values keep their place.
+    """
+    rows = df.where(F.col(order).between(1, last)).groupBy(*keys, order).agg(F.max(F.col(value).cast("double")).alias("v"))
+    entries = F.array_sort(F.collect_list(F.struct((F.col(order) - 1).cast("int").alias("k"), "v")))
+    return rows.groupBy(*keys).agg(entries.alias("entries")).select(
+        *keys, without_gaps(F.col("entries"), last, F.lit(None).cast("double")).alias("values")
     )
 
 
@@ -57,8 +63,8 @@ def fit_series(
     """Fit an automatically ordered ARIMA to each row's series and forecast it.
 
     Returns the keys, the chosen order, term names and coefficients, the
-    residual variance, AIC, the number of observations, a ``status`` and the
-    ``forecast`` array of ``horizon`` values. Rows are hash-partitioned by key
+    residual variance, AIC, the number of observations, a ``status``, the
+    ``forecast`` array of ``horizon`` values and the standard ``deviation`` of each one's error. Rows are hash-partitioned by key
     over ``partitions`` tasks (default: four times the default parallelism); one
     series is one row, so a hot key cannot make a task larger than one series.
     Columns named in ``carry`` travel with their series to the output, so
@@ -90,6 +96,19 @@ def model_summary(models: DataFrame, keys) -> DataFrame:
     return models.select(*keys, "p", "d", "q", "with_constant", "aic", "sigma2", "n_obs", "status")
 
 
+def forecast_ranges(models: DataFrame, keys, width: float = 1.96) -> DataFrame:
+    """One row per key and step: the forecast and the range of ``width`` standard deviations to both sides of it."""
+    steps = models.select(*keys, F.posexplode(F.arrays_zip("forecast", "deviation")).alias("pos", "s"))
+    reach = F.col("s.deviation") * width
+    return steps.select(
+        *keys,
+        (F.col("pos") + 1).cast("int").alias("step"),
+        F.col("s.forecast").alias("forecast"),
+        (F.col("s.forecast") - reach).alias("lower"),
+        (F.col("s.forecast") + reach).alias("upper"),
+    )
+
+
 def forecast_rows(models: DataFrame, keys, cutoff: int = 0) -> DataFrame:
     """One row per key and step: ``step`` from 1, the period ``ID = cutoff + step``."""
     return models.select(*keys, F.posexplode("forecast").alias("pos", "forecast")).select(

@@ -29,8 +29,8 @@ import numpy as np
 # 5% critical value of the KPSS level-stationarity statistic.
 KPSS_CRITICAL_5PCT = 0.463
 # Series fitted together; bounds the memory of a task.
-BATCH = 16
-MAX_ROUNDS = 200
+BATCH = 64
+MAX_ROUNDS = 500
 
 
 def _lag(x: np.ndarray, k: int) -> np.ndarray:
@@ -214,7 +214,7 @@ def _fit_stack(y: np.ndarray, seen: np.ndarray, orders, max_d: int, steps: int,
     orders = sorted(orders, key=sum)
     free, count, n_orders = _free(orders, max_p, max_q), len(y), len(orders)
     every = Problems(np.repeat(w, n_orders, 0), np.repeat(seen, n_orders, 0), np.tile(free, (count, 1)), np.full(count * n_orders, max_p), max_p)
-    params, sums, _ = every.refine(every.start())
+    params, sums, _ = every.refine(every.start(), tolerance=1e-6)
     n, k = every.counted.sum(1), every.free.sum(1)
     aic = n * np.log(np.maximum(sums / np.maximum(n, 1), 1e-300)) + 2.0 * (k + 1)
     scores = np.where(n >= k + 2, np.round(aic, 9), np.inf).reshape(count, n_orders)

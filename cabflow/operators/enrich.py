@@ -6,7 +6,7 @@ to the rollups with a size-checked broadcast, so the large side is never
 shuffled for them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.calendar import calendar_columns
@@ -76,6 +76,22 @@ def weather_condition() -> Column:
     )
 
 
+def carry_weather(days: DataFrame, weather: DataFrame, within: int = 7) -> DataFrame:
+    """Give every ``day`` its weather, and the latest earlier value where it has none.
+
+    ``weather`` holds one row for each ``obs_date`` of one station. A missing report or value is taken from the latest
+    of the ``within`` days before that has one, or stays null; later reports never count. ``carried`` tells whether a day took
+    any value from an earlier one. Both tables are sorted into one line of days, so the window holds a calendar, not trips.
+    """
+    columns = ["temprature", "rain", "snw"]
+    reports = weather.select(F.col("obs_date").alias("day"), *columns)
+    line = days.select("day", F.lit(True).alias("asked")).join(reports, "day", "full")
+    recent = Window.orderBy(F.unix_date("day")).rangeBetween(-within, 0)
+    carried = [F.col(c).isNull() & F.last(c, ignorenulls=True).over(recent).isNotNull() for c in columns]
+    filled = line.select("day", "asked", *(F.last(c, ignorenulls=True).over(recent).alias(c) for c in columns), F.greatest(*carried).alias("carried"))
+    return filled.where("asked").drop("asked")
+
+
 def zone_dimension(census: DataFrame) -> DataFrame:
     """One row per zone with normalized names.
 

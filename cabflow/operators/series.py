@@ -7,7 +7,7 @@ lines fed it.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.timekeys import iso_date
@@ -39,29 +39,31 @@ def sparse_series(sums: DataFrame, key: str = "startlocation", day: str = "day",
     )
 
 
+def without_gaps(entries: Column, n: int, fill: Column) -> Column:
+    """Array of ``n`` values from sorted entries ``(k, v)`` with distinct ``k`` from 0: ``v`` at place ``k``, ``fill`` elsewhere.
+
+    Each entry contributes the gap before it and its value, so the array is
+    built in one linear pass.
+    """
+    previous = F.concat(F.array(F.lit(-1)), F.transform(F.slice(entries, F.lit(1), F.size(entries) - 1), lambda x: x["k"]))
+    pieces = F.zip_with(entries, previous, lambda x, p: F.concat(F.array_repeat(fill, x["k"] - p - 1), F.array(x["v"])))
+    return F.concat(F.flatten(pieces), F.array_repeat(fill, F.lit(n - 1) - F.element_at(entries, -1)["k"]))
+
+
 def dense_series(
     sums: DataFrame, first: str, last: str, key: str = "startlocation", day: str = "day", value: str = "tripcount"
 ) -> DataFrame:
     """One row per key with a row in the span: one value per day, zero on missing days.
 
-    Element ``i`` is the value of day ``first + i``. The key's (day offset,
-    value) entries are sorted, and each entry contributes the zeros of the gap
-    before it followed by its value, so the array is built in one linear pass,
-    with no cross join of keys and days and no per-day lookups.
+    Element ``i`` is the value of day ``first + i``; there is no cross join of
+    keys and days and no lookup per day.
     """
     n = span_days(first, last)
     in_span = sums.where(F.col(day).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     offset = F.datediff(F.col(day), F.lit(first).cast("date"))
     entries = F.array_sort(F.collect_list(F.struct(offset.alias("k"), F.col(value).cast("double").alias("v"))))
     grouped = in_span.groupBy(key).agg(entries.alias("entries"))
-    e = F.col("entries")
-    previous = F.concat(F.array(F.lit(-1)), F.transform(F.slice(e, 1, F.size(e) - 1), lambda x: x["k"]))
-    pieces = F.zip_with(
-        e, previous, lambda x, p: F.concat(F.array_repeat(F.lit(0.0), x["k"] - p - 1), F.array(x["v"]))
-    )
-    tail = F.array_repeat(F.lit(0.0), F.lit(n - 1) - F.element_at(e, -1)["k"])
-    dense = F.concat(F.flatten(pieces), tail)
-    return grouped.select(key, dense.alias("values"), F.lit(n).cast("int").alias("n"))
+    return grouped.select(key, without_gaps(F.col("entries"), n, F.lit(0.0)).alias("values"), F.lit(n).cast("int").alias("n"))
 
 
 def long_series(dense: DataFrame, first: str, key: str = "startlocation") -> DataFrame:

@@ -7,7 +7,6 @@ and forecast every start zone at once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.functions.calendar import calendar_columns
 from cabflow.operators import arima, evaluate, regression, rollups, series
 from cabflow.plans import settings
 from cabflow.plans.demand import signed_trips_in_range
@@ -83,7 +82,7 @@ def _forest_summary(scored: DataFrame) -> DataFrame:
         F.sqrt(F.avg(sq)).alias("rmse"),
         F.avg(ape).alias("mape"),
         F.count(ape).alias("n_scored"),
-        F.count(sq).alias("n_test"),
+        F.count(F.lit(1)).alias("n_test"),
     )
 
 
@@ -102,50 +101,6 @@ def forest_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return _forest_summary(kept)
 
 
-def zone_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """One forest over every start zone's daily trips, predicting each zone's test days.
-
-    Each zone's dense daily series (zeros on days without trips) is joined
-    with the calendar and the day's weather; the zone enters the model through
-    its training-period mean, so a single distributed forest serves all zones
-    instead of one driver-side fit per zone. Missing weather is filled with
-    the training mean of its column.
-    """
-    sums = rollups.zone_daily_sums(signed_trips_in_range(spark, folder))
-    dense = series.dense_series(sums, settings.SPAN_FIRST_DAY, settings.SPAN_LAST_DAY)
-    long = series.long_series(dense, settings.SPAN_FIRST_DAY)
-    weather = (
-        station_weather(spark, folder).select(F.col("obs_date").alias("day"), "temprature", "rain", "snw")
-    )
-    rows = long.join(weather, "day", "left").select("*", *calendar_columns("day"))
-    # The forest and the fill values pass over these rows many times; a
-    # reliable checkpoint in the shared folder computes them from the trip
-    # lines once and cuts the lineage.
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
-    cutoff = settings.TRAIN_CUTOFF
-    training = rows.where(F.col("ID") <= cutoff)
-    levels = training.groupBy("startlocation").agg(F.avg("value").alias("zone_level"))
-    fills = training.agg(F.avg("temprature").alias("t"), F.avg("rain").alias("r"), F.avg("snw").alias("s")).first()
-    rows = rows.join(levels, "startlocation").fillna(
-        {"temprature": fills["t"] or 0.0, "rain": round(fills["r"] or 0.0), "snw": round(fills["s"] or 0.0)}
-    )
-    features = MODEL_FEATURES + ["zone_level"]
-    pipeline = regression.forest_pipeline(
-        features, "value", settings.FOREST_TREES, settings.FOREST_DEPTH, settings.FOREST_BINS, settings.FOREST_SEED
-    )
-    train = rows.where(F.col("ID") <= cutoff).withColumn("row_key", F.concat_ws("|", "startlocation", "ID"))
-    model = regression.fit_forest(train, pipeline, order_key="row_key", partitions=8)
-    test = rows.where(F.col("ID") > cutoff)
-    return model.transform(test).select(
-        "startlocation",
-        "ID",
-        F.col("day").cast("string").alias("date"),
-        F.col("value").alias("actual"),
-        "prediction",
-    )
-
-
 CITY = "city"
 
 
@@ -153,7 +108,7 @@ def _city_series(spark: SparkSession, folder: str) -> DataFrame:
     """The city-wide daily trip series of the training days, as one array row."""
     train = evaluate.train_rows(feature_table(spark, folder), settings.TRAIN_CUTOFF)
     rows = train.select(F.lit(CITY).alias("series"), "ID", MODEL_LABEL)
-    return arima.series_from_rows(rows, ["series"], "ID", MODEL_LABEL)
+    return arima.series_from_rows(rows, ["series"], "ID", MODEL_LABEL, settings.TRAIN_CUTOFF)
 
 
 def _city_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,19 +233,6 @@ def zone_scores(steps: DataFrame) -> DataFrame:
     )
 
 
-def zone_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Per start zone: RMSE and MAPE of the shared demand forest on the test days in the span."""
-    scored = zone_forest(spark, folder)
-    diff = F.col("prediction") - F.col("actual")
-    ape = evaluate.percentage_error(F.col("actual"), F.col("prediction"))
-    return scored.groupBy("startlocation").agg(
-        F.sqrt(F.avg(diff * diff)).alias("rmse"),
-        F.avg(ape).alias("mape"),
-        F.count(F.lit(1)).alias("n_steps"),
-        F.count(ape).alias("n_scored"),
-    )
-
-
 def zone_arima_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Order and coefficients of the ARIMA model of every start zone's training days."""
     sums = rollups.zone_daily_sums(signed_trips_in_range(spark, folder))
@@ -316,7 +258,7 @@ def forecast_demand(spark: SparkSession, features: DataFrame, out: str, cutoff:
     train = filled.where(F.col("ID") <= cutoff)
     forest = regression.fit_forest(train, _forest()).transform(filled.where(F.col("ID") > cutoff))
     bounds = {"max_p": settings.MAX_P, "max_d": settings.MAX_D, "max_q": settings.MAX_Q}
-    days = arima.series_from_rows(train.select(F.lit(CITY).alias("series"), "ID", MODEL_LABEL), ["series"], "ID", MODEL_LABEL)
+    days = arima.series_from_rows(train.select(F.lit(CITY).alias("series"), "ID", MODEL_LABEL), ["series"], "ID", MODEL_LABEL, cutoff)
     fitted = arima.fit_series(days, ["series"], horizon=last - cutoff, partitions=1, **bounds)
     fitted.write.parquet(f"{out}/arima_model")
     fitted = spark.read.parquet(f"{out}/arima_model")

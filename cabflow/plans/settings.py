@@ -25,3 +25,6 @@ FOREST_SEED = 42
 MAX_P = 2
 MAX_D = 1
 MAX_Q = 2
+
+# Day numbers from which past forecasts are repeated.
+BACKTEST_CUTOFFS = [270, 300, 330, 360, 390, 420, 450]
