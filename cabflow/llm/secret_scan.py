@@ -40,7 +40,10 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def looks_random(value: Column, width: int = WINDOW) -> Column:
-    """Whether any window of ``width`` characters reaches its threshold of Shannon entropy and is not allow-listed."""
+    """Whether any window of ``width`` characters reaches its threshold of Shannon entropy and is not allow-listed.
+
+    Each step sees only its window, so the time grows with the length of ``value``.
+    """
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
@@ -57,17 +60,18 @@ def looks_random(value: Column, width: int = WINDOW) -> Column:
     signs = F.array_distinct(F.split(first, ""))
     total = F.aggregate(signs, F.lit(0.0), lambda s, c: s + F.when(c != "", term(count(first, c))).otherwise(0.0))
 
-    def step(state: Column, i: Column) -> Column:
+    def step(state: Column, enters: Column) -> Column:
         # The window's inner part is in both windows; only two counts change.
-        inner = F.substring(value, i + 1, F.lit(width - 1))
-        leaves, enters = count(inner, F.substring(value, i, F.lit(1))), count(inner, F.substring(value, i + width, F.lit(1)))
-        now = state["sum"] - term(leaves + 1) + term(leaves) - term(enters) + term(enters + 1)
-        found = state["found"] | random(F.substring(value, i + 1, F.lit(width)), now)
-        return F.struct(now.alias("sum"), found.alias("found"))
-
-    steps = F.when(F.length(value) > width, F.sequence(F.lit(1), F.length(value) - width)).otherwise(F.array().cast("array<int>"))
-    start = F.element_at(F.transform(F.array(total), lambda t: F.struct(t.alias("sum"), random(first, t).alias("found"))), 1)
-    return F.aggregate(steps, start, step, lambda s: s["found"])
+        inner, leaves = F.substring(state["window"], 2, width - 1), F.substring(state["window"], 1, 1)
+        gone, new = count(inner, leaves), count(inner, enters)
+        now = state["sum"] - term(gone + 1) + term(gone) - term(new) + term(new + 1)
+        window = F.concat(inner, enters)
+        moved = F.struct(window.alias("window"), now.alias("sum"), random(window, now).alias("found"))
+        return F.when(state["found"], state).otherwise(moved)
+
+    later = F.slice(F.split(value, ""), F.lit(width + 1), F.greatest(F.length(value) - width, F.lit(0)))
+    start = F.element_at(F.transform(F.array(total), lambda t: F.struct(first.alias("window"), t.alias("sum"), random(first, t).alias("found"))), 1)
+    return F.aggregate(later, start, step, lambda s: s["found"])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
