@@ -237,10 +237,11 @@ def decontaminate(docs: DataFrame, items: DataFrame, width: int = WINDOW, keep_t
     if (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MAX_ITEM_BYTES:
         raise ValueError("too many test texts for one pass")
     rows = texts.orderBy("id", "text").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(make_phrases(rows.column("id").to_pylist(), rows.column("text").to_pylist(), width))
+    # Plain arrays travel to workers that don't have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(make_phrases(rows.column("id").to_pylist(), rows.column("text").to_pylist(), width)))
 
     def mark(column: pa.Array) -> list[pa.Array]:
-        phrases = shared.value
+        phrases = Phrases(**shared.value)
         n_words = np.concatenate([np.diff(words.bounds) for _, words in pieces(column, LETTERS_AND_DIGITS)])
         found = [*occurrences(column, phrases)]
         spans: list[list[dict]] = [[] for _ in range(len(column))]
