@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .columns import stored, with_text_columns, without
-from .tokens import SPACED, pieces, range_hashes, windows
+from .tokens import SPACED, pieces, range_hashes, text_hashes, windows
 
 PASSAGE_WORDS = 50
 _LINE_BYTES = np.arange(256, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0xD1B54A32D192ED03)
@@ -27,7 +27,7 @@ def line_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         cuts = np.flatnonzero(words.data == 10)
         starts = np.sort(np.concatenate([cuts + 1, words.text_starts]), kind="stable")
         ends = np.sort(np.concatenate([cuts, words.text_ends]), kind="stable")
-        hashes = range_hashes(_LINE_BYTES[words.data], starts, ends)
+        hashes = text_hashes(_LINE_BYTES[words.data], starts, ends)
         counts = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
         n_lines = np.searchsorted(cuts, words.text_ends) - np.searchsorted(cuts, words.text_starts) + 1
         last = np.cumsum(n_lines)

@@ -6,6 +6,7 @@ is a polynomial over the word's bytes modulo 2**64, so the hash of any part
 of a word follows from two prefix sums.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,6 +31,8 @@ def _lower_ascii(separators: bytes) -> np.ndarray:
     return table
 
 
+# Ranges of so many values are hashed by a digest.
+LONG_RANGE = 1 << 10
 SPACES = bytes([*range(0x09, 0x0E), 0x20])
 # Words split at white space only.
 SPACED = _lower_ascii(SPACES + b"\0")
@@ -63,6 +66,18 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def text_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """:func:`range_hashes` of words or lines, which don't overlap.
+
+    Long ones get a digest instead: from about a thousand values on, different texts can be made whose polynomials agree.
+    """
+    hashes = range_hashes(values, starts, ends)
+    for k in np.flatnonzero(ends - starts >= LONG_RANGE):
+        digest = hashlib.blake2b(np.ascontiguousarray(values[starts[k] : ends[k]]).tobytes(), digest_size=8)
+        hashes[k] = int.from_bytes(digest.digest(), "little")
+    return hashes
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts.
@@ -83,7 +98,7 @@ class Words:
     @property
     def hashes(self) -> np.ndarray:
         if self._hashes is None:
-            self._hashes = range_hashes(_BYTE_VALUES[self.table[self.data]], self.starts, self.ends)
+            self._hashes = text_hashes(_BYTE_VALUES[self.table[self.data]], self.starts, self.ends)
         return self._hashes
 
 
