@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.calendar import calendar_columns
 from cabflow.functions.timekeys import iso_date
-from cabflow.operators import arima, enrich, evaluate, hierarchy, rollups, series, series_forest
+from cabflow.operators import arima, enrich, evaluate, hierarchy, rollups, series, series_forest, shifts
 from cabflow.plans import settings, trip_sql
 from cabflow.plans.demand import signed_trips_in_range, zone_dense_series
 from cabflow.plans.enrichment import _WEATHER_CTE, station_weather, zones
@@ -207,3 +207,9 @@ def backtest(values: DataFrame, cutoffs: list[int], horizon: int, out: str) -> D
 def zone_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Zone forecasts from seven past days, beside what came and a weekday baseline."""
     return backtest(zone_dense_series(spark, folder), settings.BACKTEST_CUTOFFS, settings.HORIZON, run_folder(spark, "zone-backtest"))
+
+
+def zone_demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days between which a start zone's demand moved to another level for at least four weeks."""
+    runs = shifts.level_runs(zone_dense_series(spark, folder), "startlocation")
+    return runs.select("startlocation", _date(F.col("first")).alias("first_date"), _date(F.col("last")).alias("last_date"), F.col("mean").alias("avg_trips"))
