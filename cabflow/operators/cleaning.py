@@ -253,6 +253,14 @@ TRIP_IDENTITY = [
 ]
 
 
+def identified_trips(raw: DataFrame) -> DataFrame:
+    """Kept trips and cancellations: what identifies them, their ``total_amount`` and ``line``, a digest of all delivered fields."""
+    line = F.unhex(F.md5(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}))).alias("line")
+    lines = raw.where(~is_header_line()).select("*", line)
+    kept = drop_zero_trips(typed_trips(parse_trip_fields(lines), keep=["line"]))
+    return kept.select("line", *TRIP_IDENTITY, "total_amount")
+
+
 def trip_balances(raw: DataFrame) -> DataFrame:
     """Trips less cancellations per trip identity and total, repeated lines counted once.
 
@@ -261,9 +269,21 @@ def trip_balances(raw: DataFrame) -> DataFrame:
     by a digest of all their fields, so whole lines are never shuffled, and
     repeats combine before the shuffle.
     """
-    line = F.unhex(F.md5(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}))).alias("line")
-    lines = raw.where(~is_header_line()).select("*", line)
-    kept = drop_zero_trips(typed_trips(parse_trip_fields(lines), keep=["line"]))
-    once = kept.select("line", *TRIP_IDENTITY, "total_amount").distinct()
     sign = F.signum("total_amount").cast("bigint")
+    once = identified_trips(raw).distinct()
     return once.groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("total_amount")).agg(F.sum(sign).alias("surplus"))
+
+
+def settled_rows(balances: DataFrame, sign: int = 1) -> DataFrame:
+    """One row for every trip that no cancellation takes out, or with ``sign`` -1 for every cancellation without a trip."""
+    rows = balances.where(F.col("surplus") * sign > 0).select("*", F.explode(F.sequence(F.lit(1), F.abs("surplus"))).alias("copy"))
+    return rows.select(
+        "vendor_id",
+        "pickup_ts",
+        "dropoff_ts",
+        "passenger_count",
+        F.col("trip_distance").cast("double").alias("trip_distance"),
+        "startlocation",
+        "endlocation",
+        (sign * F.col("total_amount")).cast("double").alias("total_amount"),
+    )

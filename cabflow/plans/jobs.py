@@ -362,18 +362,8 @@ def settle_trips(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """
     cleaning.trip_balances(raw).where("surplus <> 0").write.parquet(f"{out}/balances")
     balances = spark.read.parquet(f"{out}/balances")
-    for table, side, sign in (("trips", "surplus > 0", 1), ("unmatched_cancellations", "surplus < 0", -1)):
-        rows = balances.where(side).select("*", F.explode(F.sequence(F.lit(1), F.abs("surplus"))).alias("copy"))
-        rows.select(
-            "vendor_id",
-            "pickup_ts",
-            "dropoff_ts",
-            "passenger_count",
-            F.col("trip_distance").cast("double").alias("trip_distance"),
-            "startlocation",
-            "endlocation",
-            (sign * F.col("total_amount")).cast("double").alias("total_amount"),
-        ).write.parquet(f"{out}/{table}")
+    for table, sign in (("trips", 1), ("unmatched_cancellations", -1)):
+        cleaning.settled_rows(balances, sign).write.parquet(f"{out}/{table}")
     return spark.read.parquet(f"{out}/trips")
 
 

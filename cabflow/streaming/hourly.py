@@ -51,7 +51,9 @@ def hourly_running_sums(lines: DataFrame) -> DataFrame:
     return rollups.hourly_sums(cleaning.sign_trips(kept))
 
 
-def _write_batch(table: str):
+def batch_writer(table: str):
+    """Write every micro-batch to a folder of its own, so that a repeated batch replaces its rows."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
@@ -68,7 +70,7 @@ def start_hourly_stream(lines: DataFrame, table: str, checkpoint: str, available
         hourly_running_sums(lines)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(table))
+        .foreachBatch(batch_writer(table))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
