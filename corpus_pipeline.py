@@ -22,6 +22,14 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """Rows of equal id and text only once; texts that no other row repeats are not shuffled."""
+    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    repeated = stored(marked.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    again = marked.join(repeated, "_row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return marked.join(repeated, "_row", "left_anti").unionByName(again).drop("_row")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     (labels,) = read_tables(spark, sf_dir, "labels")
@@ -36,9 +44,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
+    """Keep the first document of every near-duplicate group; rows that were delivered twice count once."""
     groups = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return _documents(docs.join(groups, "doc_id", "left_anti"))
+    return _documents(_once(docs.join(groups, "doc_id", "left_anti")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
