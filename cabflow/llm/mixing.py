@@ -102,14 +102,14 @@ def block_plan(targets: DataFrame, blocks: int, most_repeats: int, seed: int) ->
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, blocks: int = BLOCKS, seed: int = 7) -> DataFrame:
     """Decide how many words of every document a weighted mix takes.
 
-    Needs ``doc_id``, ``source`` and either ``size`` or ``text``. Adds ``size``
+    Needs ``doc_id``, ``source`` and ``text``, or the number of words in ``size`` where there is no ``text``. Adds ``size``
     (words), ``source_size``, ``target`` (its source's), ``pieces`` (word ranges
     that are taken, with their repeats) and ``taken`` (words, repeats counted).
     The mix is as long as all documents together. Null and empty texts have
     size 0 and nothing taken; a null source is a source of its own. Reruns agree.
     """
-    if "size" not in docs.columns:
-        docs = docs.withColumn("size", count_words(F.col("text")))
+    if "text" in docs.columns:
+        docs = without(docs, OWN[:1]).withColumn("size", count_words(F.col("text")))
     docs = without(docs, OWN[1:]).withColumn("_part", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(PARTS)))
     parts = stored(docs.groupBy("source", "_part").agg(F.sum("size").alias("size")), "mix-parts")
     plan = stored(block_plan(source_targets(parts, weights, most_repeats), blocks, most_repeats, seed), "mix-plan")
@@ -126,17 +126,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
         .withColumn("_start", F.col("_end") - F.col("size"))
         .drop("_source", "_of_part", "_offset", "_part")
     )
-    plan = plan.withColumnRenamed("source", "_source")
-    first = F.floor(F.col("_start") / F.col("block_size"))
-    last = F.floor((F.col("_end") - 1) / F.col("block_size"))
+    plan = plan.withColumnsRenamed({"source": "_source", "block_size": "_block_size", "times": "_times"})
+    first = F.floor(F.col("_start") / F.col("_block_size"))
+    last = F.floor((F.col("_end") - 1) / F.col("_block_size"))
 
     def piece(block: Column) -> Column:
-        start = F.greatest(block * F.col("block_size"), F.col("_start"))
-        end = F.least((block + 1) * F.col("block_size"), F.col("_end"))
+        start = F.greatest(block * F.col("_block_size"), F.col("_start"))
+        end = F.least((block + 1) * F.col("_block_size"), F.col("_end"))
         return F.struct(
             (start - F.col("_start")).alias("first_word"),
             (end - start).alias("n_words"),
-            F.get("times", block.cast("int")).cast("int").alias("times"),
+            F.get("_times", block.cast("int")).cast("int").alias("times"),
         )
 
     pieces = F.when(F.col("size") > 0, F.filter(F.transform(F.sequence(first, last), piece), lambda p: p["times"] > 0))
@@ -144,7 +144,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
         placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("pieces", pieces)
         .withColumn("taken", F.coalesce(F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["n_words"] * p["times"]), F.lit(0)))
-        .drop("_source", "_start", "_end", "times", "block_size")
+        .drop("_source", "_start", "_end", "_times", "_block_size")
     )
 
 
