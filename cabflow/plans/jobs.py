@@ -8,6 +8,7 @@ then cast to double.
 """
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,17 +26,27 @@ from cabflow.sources.tables import read_table
 from cabflow.sources.trips import file_month, month_range, read_trip_table
 
 
+def _partition_files(spark: SparkSession, path: str, partition: str, values) -> dict[str, str]:
+    """A file of each partition in ``values`` that holds rows; file names differ between writes."""
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        return {}
+    held = table.where(F.col(partition).isin(*values)).groupBy(partition).agg(F.min("_metadata.file_name"))
+    return {str(value): name for value, name in held.collect()}
+
+
 def _replace_partitions(df: DataFrame, path: str, partition: str, values, compact: bool = False) -> None:
     """Write ``df`` partitioned by ``partition``, replacing all partitions in ``values``.
 
-    Only partitions that get rows are replaced, so each value also gets a
-    marker, a row of nulls, which readers leave out: a month redelivered
-    without any kept line then loses its old rows. ``compact`` gathers each
+    Spark replaces only partitions that get rows. One that kept its old file
+    got none, as when a month is redelivered without a valid line; an
+    empty table then takes its place. ``compact`` gathers each
     partition value into one task first, so an aggregated table gets one file
     per value; tables that grow with the lines keep their parallel layout.
     """
-    markers = df.sparkSession.createDataFrame([(v,) for v in values], f"{partition} string")
-    df = df.unionByName(markers, allowMissingColumns=True)
+    spark = df.sparkSession
+    before = _partition_files(spark, path, partition, values)
     if compact:
         df = df.repartition(partition)
     (
@@ -44,6 +55,10 @@ def _replace_partitions(df: DataFrame, path: str, partition: str, values, compac
         .partitionBy(partition)
         .parquet(path)
     )
+    after = _partition_files(spark, path, partition, values) if before else {}
+    for value in before.keys() & after.keys():
+        if before[value] == after[value]:
+            spark.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
 
 
 def _write_coverage(coverage: DataFrame, path: str) -> None:
@@ -65,19 +80,19 @@ def _merged(sums: DataFrame, keys) -> DataFrame:
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     """The daily rollup table, one row per pickup date across all files."""
-    merged = _merged(spark.read.parquet(path).where("day IS NOT NULL"), ["day"])
+    merged = _merged(spark.read.parquet(path), ["day"])
     return merged.select(iso_date("day").alias("realdate"), date_id("day").alias("date"), *rollups.SUM_COLUMNS)
 
 
 def read_route_table(spark: SparkSession, path: str) -> DataFrame:
-    merged = _merged(spark.read.parquet(path).where("day IS NOT NULL"), ["day", "startlocation", "endlocation"])
+    merged = _merged(spark.read.parquet(path), ["day", "startlocation", "endlocation"])
     return merged.select(
         iso_date("day").alias("realdate"), date_id("day").alias("date"), *rollups.SUM_COLUMNS, "startlocation", "endlocation"
     )
 
 
 def read_hourly_table(spark: SparkSession, path: str) -> DataFrame:
-    merged = _merged(spark.read.parquet(path).where("day IS NOT NULL"), ["day", "hour_of_day"])
+    merged = _merged(spark.read.parquet(path), ["day", "hour_of_day"])
     label = F.lpad(F.col("hour_of_day").cast("string"), 2, "0")
     return merged.select(
         F.concat(iso_date("day"), F.lit(" "), label).alias("realdate"),
@@ -148,7 +163,7 @@ def ingest(spark: SparkSession, raw: DataFrame, out: str, first: str, last: str)
     _replace_partitions(cleaning.published(cleaning.valid_trips(lines)), f"{out}/trips", "source_month", months)
     rejects = cleaning.trip_rejects(lines)
     _replace_partitions(rejects, f"{out}/quarantine", "source_file", names)
-    trips = spark.read.parquet(f"{out}/trips").where("pickup_ts IS NOT NULL")
+    trips = spark.read.parquet(f"{out}/trips")
     valid = trips.groupBy("source_month").agg(F.count(F.lit(1)).alias("valid_lines"))
     per_file = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
     counts = per_file.join(valid, file_month("source_file") == valid["source_month"], "left").select(

@@ -37,7 +37,9 @@ def test_rollups_of_a_month_without_kept_lines_lose_its_old_rows(spark, scratch)
     only_zero = lines(spark, {"passenger_count": "0"})
     left = jobs.monthly_rollups(spark, only_zero, out, "2017-02", "2017-02").collect()
     assert [row.realdate for row in left] == ["2017-01-05"]
-    assert spark.read.parquet(f"{out}/quarantine").where("reason IS NOT NULL").count() == 0
+    assert spark.read.parquet(f"{out}/quarantine").count() == 0
+    # A plain read of each table shows the January trip and nothing else.
+    assert [spark.read.parquet(f"{out}/{name}").count() for name in ("daily", "route", "hourly")] == [1, 1, 1]
     assert spark.read.parquet(f"{out}/coverage").count() == 3
 
 
@@ -45,6 +47,7 @@ def test_ingest_of_a_month_of_rejects_loses_its_old_trips(spark, scratch):
     out = f"{scratch}/ingest"
     assert jobs.ingest(spark, lines(spark, {}, {}), out, "2017-02", "2017-02").count() == 2
     assert jobs.ingest(spark, lines(spark, {"pickup_ts": "later"}), out, "2017-02", "2017-02").count() == 0
+    assert spark.read.parquet(f"{out}/trips").count() == 0 and spark.read.parquet(f"{out}/quarantine").count() == 1
 
 
 def test_upsert_of_a_file_without_kept_lines_removes_its_part(spark, scratch):
