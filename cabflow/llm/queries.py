@@ -1,6 +1,7 @@
 """The operators applied to the tables of a folder, each ``(spark, folder) -> DataFrame``."""
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,17 @@ from .shingle_join import near_duplicates
 from .token_files import read_documents, write_token_files
 from .toxicity import fit_toxicity, score_toxicity
 
-# Names the permutation of personal values; a deployment passes its own secret to ``pseudonymize``.
-PSEUDONYM_KEY = "corpus"
+# Session setting with the secret that pseudonyms are made with.
+PSEUDONYM_KEY = "spark.cabflow.pseudonymKey"
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced."""
+    """Every document with its personal numbers, dates and addresses replaced.
+
+    The key comes from the session; without one, this run draws its own, which nobody can undo.
+    """
     (docs,) = read_tables(spark, folder, "documents")
-    return pseudonymize(docs.select("doc_id", "text"), PSEUDONYM_KEY)
+    return pseudonymize(docs.select("doc_id", "text"), spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(16))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
