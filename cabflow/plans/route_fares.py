@@ -19,7 +19,7 @@ SKETCH_SIZE = 800
 
 def _wall_seconds(c: str) -> Column:
     """Seconds of a wall-clock time, without time zone or daylight saving."""
-    return F.unix_date(F.to_date(c)) * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def summarize_routes(trips: DataFrame, table: str) -> None:

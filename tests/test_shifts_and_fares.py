@@ -69,3 +69,11 @@ def test_months_merge_within_the_rank_error(spark, scratch):
 
     check(route_fares.usual_fares(spark, f"{scratch}/months").collect(), trips)
     check(route_fares.usual_fares(spark, f"{scratch}/months", "2017-04", "2017-04").collect(), [t for t in trips if t[2].month == 4])
+
+
+def test_trips_far_from_1970_have_minutes(spark, scratch):
+    rows = [("1", "2", dt.datetime(year, 12, 31, 23, 50), dt.datetime(year + 1, 1, 1, 0, 20, 30), 9.5, 3.0) for year in (1900, 2037, 2090, 9998)]
+    table = spark.createDataFrame(rows, "startlocation string, endlocation string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, total_amount double, trip_distance double")
+    route_fares.summarize_routes(table, f"{scratch}/months")
+    (found,) = route_fares.usual_fares(spark, f"{scratch}/months").collect()
+    assert (found.trips, found.minutes_p50, found.minutes_p90) == (4, 30.5, 30.5)
