@@ -369,17 +369,22 @@ SELECT strftime(d, '%Y-%m-%d') AS date, strftime(d, '%d%m%Y') AS date_id,
 FROM days LEFT JOIN daily ON daily.dd = days.d LEFT JOIN weather w ON w.obs_date = days.d"""
 
 
+def settle_identified(spark: SparkSession, identified: DataFrame, out: str) -> DataFrame:
+    """Settle the rows of :func:`cleaning.identified_trips`; see :func:`settle_trips` for what is written."""
+    cleaning.trip_balances(identified).where("surplus <> 0").write.parquet(f"{out}/balances")
+    balances = spark.read.parquet(f"{out}/balances")
+    for table, sign in (("trips", 1), ("unmatched_cancellations", -1)):
+        cleaning.settled_rows(balances, sign).write.parquet(f"{out}/{table}")
+    return spark.read.parquet(f"{out}/trips")
+
+
 def settle_trips(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Write the trips that took place, and the cancellations that match none.
 
     Writes ``trips`` and ``unmatched_cancellations`` under ``out``; equal rows
     stay as often as they occur. Returns the trips as written.
     """
-    cleaning.trip_balances(raw).where("surplus <> 0").write.parquet(f"{out}/balances")
-    balances = spark.read.parquet(f"{out}/balances")
-    for table, sign in (("trips", 1), ("unmatched_cancellations", -1)):
-        cleaning.settled_rows(balances, sign).write.parquet(f"{out}/{table}")
-    return spark.read.parquet(f"{out}/trips")
+    return settle_identified(spark, cleaning.identified_trips(raw), out)
 
 
 def settled_trips_run(spark: SparkSession, folder: str) -> DataFrame:
