@@ -33,6 +33,9 @@ FLAG_FIELDS = {"store_fwd_flag"}
 
 FLAG_VALUES = ["Y", "N"]
 
+# Bits of the bitmap that marks the hashes of repeated lines (2 MB).
+MARK_BITS = 24
+
 
 def noise_line_counts(raw: DataFrame) -> DataFrame:
     """Per file, the header lines and blank lines a loader must drop."""
@@ -107,12 +110,21 @@ def late_lines(raw: DataFrame) -> DataFrame:
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """Lines delivered more than once, equal in all 18 columns as delivered.
 
-    Grouping treats null as equal to null. The count is combinable, so even a
-    line repeated millions of times is reduced on the map side.
+    Nearly all lines are unique, so they are first counted by a short hash.
+    The hashes that occur again are marked in a bitmap of ``2 ** MARK_BITS``
+    bits, small enough for every task, and only lines with a marked hash are
+    grouped by all columns, null equal to null. The counts are combinable, so
+    even a line repeated millions of times is reduced on the map side.
     """
     columns = [f.name for f in RAW_TRIP_SCHEMA.fields]
+    lines = drop_noise_lines(raw).select(*columns, F.xxhash64(*columns).alias("line_hash"))
+    place = F.shiftrightunsigned("line_hash", 64 - MARK_BITS)
+    word, bit = F.shiftright(place, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    again = lines.groupBy("line_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
+    marks = again.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = lines.withColumn("word", word).join(F.broadcast(marks), "word")
     return (
-        drop_noise_lines(raw)
+        marked.where(F.col("bits").bitwiseAND(bit) != 0)
         .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
